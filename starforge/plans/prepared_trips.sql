@@ -1,25 +1,17 @@
+-- uses: typed_trip_records
 -- Distinct trips of trip_records numbered 0..N-1 by their first record_id.
-WITH typed AS (
-  SELECT record_id, VendorID,
-         CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
-         CAST(tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
-         passenger_count, trip_distance, pickup_longitude, pickup_latitude, RatecodeID,
-         store_and_fwd_flag, dropoff_longitude, dropoff_latitude, payment_type, fare_amount,
-         extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
-         congestion_surcharge
-  FROM trip_records
-), trips AS (
+WITH trips AS (
   SELECT min(record_id) AS first_record_id, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
          passenger_count, trip_distance, pickup_longitude, pickup_latitude, RatecodeID,
          store_and_fwd_flag, dropoff_longitude, dropoff_latitude, payment_type, fare_amount,
          extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
          congestion_surcharge
-  FROM typed
+  FROM typed_trip_records
   GROUP BY ALL
 )
-SELECT row_number() OVER (ORDER BY first_record_id) - 1 AS trip_id, VendorID, tpep_pickup_datetime,
-       tpep_dropoff_datetime, passenger_count, trip_distance, pickup_longitude, pickup_latitude,
-       RatecodeID, store_and_fwd_flag, dropoff_longitude, dropoff_latitude, payment_type,
-       fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
-       congestion_surcharge
+SELECT CAST(row_number() OVER (ORDER BY first_record_id) - 1 AS BIGINT) AS trip_id, VendorID,
+       tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+       pickup_longitude, pickup_latitude, RatecodeID, store_and_fwd_flag, dropoff_longitude,
+       dropoff_latitude, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge
 FROM trips

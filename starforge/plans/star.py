@@ -306,7 +306,7 @@ def overwrite_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     wh = fresh_warehouse(spark)
     fact = TRIP_STAR.fact_name
-    first_rows = rows.where(F.col("source_file") == first["file_name"]) if first else rows.limit(0)
+    first_rows = rows.where(F.col("source_file") == first["file_name"]) if first else rows.where(F.lit(False))
     keyed_a = prepare_trips(first_rows)
     wh.publish({fact: build_fact(keyed_a, TRIP_STAR)})
     keyed_b = prepare_trips(rows)

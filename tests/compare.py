@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import math
 from collections.abc import Sequence
 
@@ -13,6 +14,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for c in df.columns:
         s = df[c].reset_index(drop=True)
+        if s.dtype == object and any(isinstance(v, _dt.date) for v in s if v is not None):
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             s = s.astype("datetime64[us]").astype("object").where(s.notna(), None)
         elif pd.api.types.is_bool_dtype(s):

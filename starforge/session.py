@@ -47,3 +47,19 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def ship_code(*modules) -> None:
+    """Send the given modules' functions to Python workers by value.
+
+    Python callables that run inside tasks (pandas functions, streaming state
+    functions) are then pickled with their code, so workers need not import
+    this package from the driver's path.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        try:
+            cloudpickle.register_pickle_by_value(m)
+        except ValueError:
+            pass

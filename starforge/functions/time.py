@@ -42,12 +42,12 @@ def parse_wallclock_lenient(c: Column | str) -> Column:
     """
     text = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _WALLCLOCK_PATTERN, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
 
     return F.when(
         text.rlike(_WALLCLOCK_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
 
 

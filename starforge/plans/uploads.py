@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starforge.plans.landing import distinct_notices, is_data_file
 from starforge.plans.star import StarLoad, load_star
 from starforge.plans.trips import CLASSIC_COLUMNS, DATA_COLUMNS, TRIP_SCHEMA, prepare_trips
+from starforge.session import new_run_dir
 from starforge.sources import read_table
 from starforge.sources.csv_text import ParsedLines, header_layout, parse_lines, read_text_lines
 from starforge.warehouse import Warehouse
@@ -25,8 +26,13 @@ QUARANTINE_TABLE = "upload_quarantine"
 LINE_BITS = 32
 
 
-def parse_uploads(lines: DataFrame) -> ParsedLines:
-    return parse_lines(lines, TRIP_SCHEMA)
+def parse_uploads(lines: DataFrame, materialise: bool = True) -> ParsedLines:
+    """Parse upload lines into trip columns; by default the outcomes are
+    written once to a fresh folder in the shared folder and read back."""
+    parsed = parse_lines(lines, TRIP_SCHEMA)
+    if not materialise:
+        return parsed
+    return parsed.materialise(new_run_dir(lines.sparkSession, "parsed-uploads"))
 
 
 def upload_rows(parsed: ParsedLines) -> DataFrame:
@@ -112,7 +118,7 @@ def upload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_line_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uploaded file, every line accounted for as header, skipped, good or bad."""
     lines = read_table(spark, tables_dir, "csv_lines").select("file_name", "line_number", "line")
-    return upload_line_outcomes_of(parse_uploads(lines))
+    return upload_line_outcomes_of(parse_uploads(lines, materialise=False))
 
 
 def csv_scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -327,3 +327,60 @@ __all__ = [
     "star_refresh",
     "star_tables",
 ]
+
+
+# ---------------------------------------------------------------------------
+# The building blocks on their own, over all of trip_records.
+
+
+def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct trip's first record_id and the dense id it receives."""
+    keyed = prepare_trips(_trip_rows(spark, tables_dir), keep_order=True)
+    return keyed.select(F.col("record_id").alias("first_record_id"), "trip_id")
+
+
+def parsed_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every received row's two timestamp texts parsed as wall-clock times."""
+    rows = typed_trip_rows(_trip_rows(spark, tables_dir), keep=("record_id",))
+    return rows.select("record_id", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+
+def _date_part(spark: SparkSession, tables_dir: str, part: str) -> DataFrame:
+    from starforge.functions import day_of_month, hour_of_day, month_of_year, weekday_monday0, year_of
+
+    fn = {"hour": hour_of_day, "day": day_of_month, "month": month_of_year, "year": year_of, "weekday": weekday_monday0}[part]
+    keyed = _keyed_trips(spark, tables_dir)
+    return keyed.select("trip_id", fn("tpep_pickup_datetime").alias(f"pick_{part}"), fn("tpep_dropoff_datetime").alias(f"drop_{part}"))
+
+
+def trip_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _date_part(spark, tables_dir, "hour")
+
+
+def trip_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _date_part(spark, tables_dir, "day")
+
+
+def trip_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _date_part(spark, tables_dir, "month")
+
+
+def trip_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _date_part(spark, tables_dir, "year")
+
+
+def trip_weekdays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _date_part(spark, tables_dir, "weekday")
+
+
+def decoded_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code list and code value present among the trips: its decoded
+    name (null when unlisted) and how many trips carry it."""
+    keyed = _keyed_trips(spark, tables_dir)
+    rate = keyed.groupBy(F.col("RatecodeID").alias("code")).agg(F.count(F.lit(1)).cast("bigint").alias("trips")).select(
+        F.lit("RatecodeID").alias("code_list"), "code", decode("code", RATE_CODE_NAMES).alias("name"), "trips"
+    )
+    pay = keyed.groupBy(F.col("payment_type").alias("code")).agg(F.count(F.lit(1)).cast("bigint").alias("trips")).select(
+        F.lit("payment_type").alias("code_list"), "code", decode("code", PAYMENT_TYPE_NAMES).alias("name"), "trips"
+    )
+    return rate.unionByName(pay)

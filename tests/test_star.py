@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starforge.operators import join_fact
 from starforge.plans import star
 from starforge.plans.oracles import reference_sql
-from starforge.plans.trips import REPORT_TABLE, TRIP_STAR, prepare_trips
+from starforge.plans.trips import REPORT_TABLE, TRIP_SCHEMA, TRIP_STAR, prepare_trips
 from starforge.sources import read_table
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -136,3 +136,38 @@ def test_dimension_timezone_independent(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(ny, utc, key=["datetime_id"])
+
+
+BLOCKS = [
+    (star.surrogate_keys, "surrogate_keys", ["first_record_id"]),
+    (star.parsed_timestamps, "parsed_timestamps", ["record_id"]),
+    (star.trip_hours, "trip_hours", ["trip_id"]),
+    (star.trip_days, "trip_days", ["trip_id"]),
+    (star.trip_months, "trip_months", ["trip_id"]),
+    (star.trip_years, "trip_years", ["trip_id"]),
+    (star.trip_weekdays, "trip_weekdays", ["trip_id"]),
+    (star.decoded_codes, "decoded_codes", ["code_list", "code"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,key", BLOCKS, ids=[b[1] for b in BLOCKS])
+def test_building_blocks_match_reference_sql(spark, odd, job, sql, key):
+    got = job(spark, odd).toPandas()
+    want = duck(odd).sql(reference_sql(sql)).df()
+    assert_same_rows(got, want, key=key)
+
+
+def test_create_tables_keeps_typed_empty_tables(spark):
+    wh = star.fresh_warehouse(spark, "test_create")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TRIP_SCHEMA.fields)
+    empty = spark.createDataFrame([], "trip_id bigint, " + ddl)
+    tables = star.star_tables(empty)
+    wh.create_tables({n: df.schema for n, df in tables.items()})
+    layout = {n: [(c.name, c.dataType) for c in spark.catalog.listColumns(n, wh.database)] for n in tables}
+    assert layout["fact_table"][0] == ("trip_id", "bigint")
+    assert [c for c, _ in layout["datetime_dim"]][:3] == ["datetime_id", "tpep_pickup_datetime", "pick_hour"]
+    assert dict(layout["datetime_dim"])["tpep_pickup_datetime"] == "timestamp_ntz"
+    assert all(wh.table(n).count() == 0 for n in tables)
+    wh.create_tables({n: df.schema for n, df in tables.items()})
+    assert len(spark.catalog.listTables(wh.database)) == 8
+

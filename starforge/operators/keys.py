@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 # Rows numbered by one window task; sized to sort comfortably in executor memory.
 DEFAULT_ROWS_PER_RANGE = 4_000_000
 
-# Above this many ranges the offsets table is joined without a broadcast.
-MAX_BROADCAST_RANGES = 200_000
+# Above this many ranges (an offsets table of some 25 MB) the offsets are
+# joined without a broadcast.
+MAX_BROADCAST_RANGES = 2_000_000
 
 
 def quantile_bounds(
@@ -38,7 +39,8 @@ def quantile_bounds(
     if ranges == 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = df.select(F.col(col).cast("double").alias(col)).approxQuantile(col, probs, 1.0 / (10 * ranges))
+    # Rank error of a quarter range keeps every range within 50% of its target size.
+    bounds = df.select(F.col(col).cast("double").alias(col)).approxQuantile(col, probs, 1.0 / (4 * ranges))
     return sorted(set(b for b in bounds if b is not None and not math.isnan(b)))
 
 

@@ -103,16 +103,24 @@ def star_report(
 ) -> DataFrame:
     """Flat report: the fact inner-joined to every dimension on its own key.
 
-    ``columns`` lists (table, column) pairs in output order; a trip missing
-    from any dimension is absent from the report.  Each dimension contributes
-    only its key and the columns the report asks for.
+    ``columns`` lists (table, column) pairs in output order; a fact row
+    missing from any dimension is absent from the report.
+
+    Every dimension is joined to a narrow (fact id, key) projection of the
+    fact, and the seven results are joined back on the fact id.  Joining the
+    wide running result on seven different keys would re-shuffle it seven
+    times; this way only two-column projections move per key, and the final
+    joins all share the fact id, so their inputs stay co-partitioned.  The
+    fact id must be unique, as it is in every published star.
     """
     wanted: dict[str, list[str]] = {}
     for table, col in columns:
         wanted.setdefault(table, []).append(col)
-    out = fact.select(*[F.col(k) for k in (star.dimension_keys.keys())], *wanted.get(star.fact_name, []))
+    id_col = star.id_col
+    out = fact.select(id_col, *wanted.get(star.fact_name, []))
     for spec in star.dimensions:
         cols = wanted.get(spec.name, [])
-        dim = dimensions[spec.name].select(spec.key, *cols)
-        out = out.join(dim, spec.key, "inner")
+        link = fact.select(F.col(id_col), F.col(spec.key).alias("_key"))
+        dim = dimensions[spec.name].select(F.col(spec.key).alias("_key"), *cols)
+        out = out.join(link.join(dim, "_key", "inner").drop("_key"), id_col, "inner")
     return out.select(*[F.col(c) for _, c in columns])

@@ -84,14 +84,16 @@ def newest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-landed trip file with its received rows and distinct trips.
 
     Picking the file is a top-1 over the (small) notices; counting then reads
-    only that file's rows, with the file filter pushed into the scan.
+    only that file's rows, with the file-name filter pushed into the scan.
     """
     candidates = distinct_notices(_notices(spark, tables_dir)).where(
         F.col("file_name").startswith(TRIPS_PREFIX) & is_data_file()
     )
     newest = candidates.orderBy(F.col("landed_at").desc(), F.col("file_name").desc()).limit(1)
+    pick = newest.select("file_name").first()
     rows = read_table(spark, tables_dir, "trip_records")
-    mine = rows.join(newest.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+    # One file name, fetched first, so the filter reaches the Parquet scan.
+    mine = rows.where(F.col("source_file") == (pick.file_name if pick else None))
     typed = typed_trip_rows(mine, keep=("source_file",))
     per_trip = typed.groupBy("source_file", *DATA_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     stats = per_trip.groupBy(F.col("source_file").alias("file_name")).agg(

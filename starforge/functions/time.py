@@ -27,7 +27,11 @@ def parse_wallclock(c: Column | str) -> Column:
     ANSI setting, so a malformed file can never publish half-parsed tables.
     """
     text = _col(c)
-    parsed = F.to_timestamp_ntz(text, F.lit(WALLCLOCK_FORMAT))
+    # The exact shape (19 characters, a space between date and time) plus
+    # Spark's own string-to-timestamp cast, which checks digits and calendar
+    # values; much cheaper than a pattern-driven formatter.
+    shaped = (F.length(text) == 19) & (F.substring(text, 11, 1) == " ") & (F.substring(text, 5, 1) == "-")
+    parsed = F.when(shaped, text.try_cast("timestamp_ntz"))
     return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("unparseable timestamp: "), text))
     )

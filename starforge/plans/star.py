@@ -186,10 +186,13 @@ def prepared_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct trip: its first received row (record id, file, line) and
     how many received rows it had."""
-    typed = typed_trip_rows(_trip_rows(spark, tables_dir), keep=ORIGIN_COLUMNS)
-    trips = distinct_trips(typed, "record_id", carry=("source_file", "line_number"))
-    return trips.select(
-        F.col("record_id").alias("first_record_id"), "source_file", "line_number", F.col("copies").cast("bigint")
+    rows = _trip_rows(spark, tables_dir)
+    trips = distinct_trips(typed_trip_rows(rows, keep=("record_id",)), "record_id")
+    # The first row's file and line come back through a join on its record id
+    # (two narrow columns), which keeps the de-duplication a hash aggregation.
+    origin = rows.select("record_id", "source_file", "line_number")
+    return trips.select("record_id", F.col("copies").cast("bigint")).join(origin, "record_id").select(
+        F.col("record_id").alias("first_record_id"), "source_file", "line_number", "copies"
     )
 
 

@@ -132,7 +132,9 @@ def late_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     notices = distinct_notices(_notices(spark, tables_dir)).select(
         F.col("file_name").alias("source_file"), "landed_at"
     )
-    return late_rows(rows, notices)
+    # One row per landed object: broadcast, so a file holding a large share of
+    # all rows is never gathered into the one task of a shuffle join.
+    return late_rows(rows, F.broadcast(notices))
 
 
 def late_rows(rows: DataFrame, landed: DataFrame) -> DataFrame:
@@ -179,3 +181,14 @@ def file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("hi").alias("last_line"),
         F.min("rid").alias("first_record_id"),
     )
+
+
+def landed_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each landed table: trip_records, csv_lines, landing_files."""
+    parts = [
+        read_table(spark, tables_dir, t).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+            F.lit(t).alias("table_name"), "row_count"
+        )
+        for t in ("trip_records", "csv_lines", "landing_files")
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

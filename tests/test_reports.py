@@ -53,6 +53,7 @@ CASES = [
     (landing.late_trip_rows, "late_trip_rows", ["record_id"]),
     (landing.null_profile, "null_profile", ["column_name"]),
     (landing.file_row_counts, "file_row_counts", ["source_file"]),
+    (landing.landed_row_counts, "landed_row_counts", ["table_name"]),
 ]
 
 

@@ -1,14 +1,19 @@
 """Streaming de-duplication and running totals with checkpoints.
 
 Trip rows arrive as a stream of Parquet files in receive order.  A trip is
-the tuple of its 20 data columns; copies differ only in where they came
-from (record_id, source file, line).  Spark's built-in streaming
-``dropDuplicates`` keeps whichever copy it meets first inside a micro-batch,
-which need not be the earliest one, so trips are de-duplicated with a small
-state per trip (``applyInPandasWithState``): the first batch holding a trip
-emits its copy with the smallest record_id and remembers it; later copies
-are dropped, however far apart they arrive.  State lives in the checkpoint,
-so a restart neither re-emits nor loses a trip.
+the tuple of its 20 data columns; copies differ only in where they came from
+(record_id, source file, line).  Spark's streaming ``dropDuplicates`` keeps
+whichever copy it meets first inside a micro-batch, which need not be the
+earliest, so trips are de-duplicated with a streaming aggregation instead:
+per trip, the state store keeps the copy with the smallest record_id and the
+first and last micro-batch that touched the trip (the batch timestamp).  In
+update mode every batch hands over the trips it touched; those whose first
+and last batch are this one are new, and exactly those are emitted.  State,
+like the batch timestamp of a replayed batch, lives in the checkpoint, so a
+restart neither re-emits nor loses a trip, and all of it runs in the JVM.
+
+Emitted rows and running totals are written once per batch id, so a batch
+that is replayed after a failure is not written twice.
 
 Object notices are whole-row copies of each other, so the built-in
 ``dropDuplicates`` on notice_id is exact for them.
@@ -16,75 +21,106 @@ Object notices are whole-row copies of each other, so the built-in
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starforge.functions.time import instant_wallclock, wallclock_instant
-from starforge.plans.trips import DATA_COLUMNS, ORIGIN_COLUMNS, PICKUP, TRIP_SCHEMA, typed_trip_rows
-from starforge.session import ship_code
-
-FIRST_COPY_SCHEMA = StructType(
-    [
-        StructField("record_id", LongType()),
-        StructField("source_file", StringType()),
-        StructField("line_number", LongType()),
-        *TRIP_SCHEMA.fields,
-    ]
-)
-SEEN_STATE_SCHEMA = StructType([StructField("first_record_id", LongType())])
-FIRST_COPY_COLUMNS = tuple(f.name for f in FIRST_COPY_SCHEMA.fields)
+from starforge.plans.trips import DATA_COLUMNS, ORIGIN_COLUMNS, PICKUP, typed_trip_rows
+from starforge.streaming.files import exists
+from starforge.streaming.ingest import write_batch_once
+
+FIRST_COPY_COLUMNS = (*ORIGIN_COLUMNS, *DATA_COLUMNS)
 
 # How late (behind the newest pickup seen) a row may arrive and still count.
 DEFAULT_LATENESS = "2 days"
 
+TOTALS_SCHEMA = "VendorID bigint, trips bigint, total_sum double"
+
 
 def row_stream(spark: SparkSession, folder: str, schema, max_files_per_batch: int = 1) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream, oldest first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(folder)
 
 
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        cand = pdf.loc[[pdf["record_id"].idxmin()]]
-        if best is None or int(cand["record_id"].iloc[0]) < int(best["record_id"].iloc[0]):
-            best = cand
-    if best is None:
-        return
-    state.update((int(best["record_id"].iloc[0]),))
-    yield best[list(FIRST_COPY_COLUMNS)]
-
-
-def first_copies(rows: DataFrame) -> DataFrame:
-    """Streaming: each trip's first received row, emitted once.
-
-    ``rows`` is a stream of received trip rows (origin columns and the 20
-    data columns, timestamps as text).
-    """
-    ship_code(sys.modules[__name__])
-    typed = typed_trip_rows(rows, keep=ORIGIN_COLUMNS)
-    return typed.groupBy(*DATA_COLUMNS).applyInPandasWithState(
-        _first_copy, FIRST_COPY_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def trips_seen(rows: DataFrame) -> DataFrame:
+    """Streaming aggregation per trip: its earliest copy and the first and
+    last batch (timestamp) that touched it.  Run in update mode."""
+    # In a streaming query the current timestamp is the batch's own,
+    # recorded with the batch, so a replayed batch sees the same value.
+    typed = typed_trip_rows(rows, keep=ORIGIN_COLUMNS).withColumn("_batch", F.current_timestamp())
+    return typed.groupBy(*DATA_COLUMNS).agg(
+        F.min(F.struct(*[F.col(c) for c in ORIGIN_COLUMNS])).alias("_first"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
+    )
+
+
+def new_first_copies(touched: DataFrame) -> DataFrame:
+    """From one batch of ``trips_seen`` output, the first copies of the trips
+    first seen in that batch."""
+    return touched.where(F.col("_first_batch") == F.col("_last_batch")).select(
+        *[F.col(f"_first.{c}").alias(c) for c in ORIGIN_COLUMNS], *DATA_COLUMNS
     )
 
 
-def vendor_totals(first: DataFrame) -> DataFrame:
-    """Streaming running totals per vendor over de-duplicated trips."""
-    return first.groupBy("VendorID").agg(
-        F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum("total_amount").alias("total_sum")
+def _add_totals(previous: DataFrame, delta: DataFrame) -> DataFrame:
+    both = previous.unionByName(delta)
+    return both.groupBy("VendorID").agg(
+        F.sum("trips").cast("bigint").alias("trips"),
+        F.sum("total_sum").alias("total_sum"),
+    )
+
+
+def _latest_batch(spark: SparkSession, root: str, before: int) -> DataFrame | None:
+    for b in range(before - 1, -1, -1):
+        if exists(spark, f"{root}/batch={b}/_SUCCESS"):
+            return spark.read.parquet(f"{root}/batch={b}")
+    return None
+
+
+def run_first_copies(
+    spark: SparkSession, rows: DataFrame, output: str, checkpoint: str, totals_output: str | None = None
+) -> None:
+    """De-duplicate a stream of trip rows until all available input is
+    processed.  Each batch's new first copies go to ``output/batch=N``; with
+    ``totals_output``, per-vendor running totals (trips, total_sum) are kept
+    as one snapshot per batch in ``totals_output/batch=N``."""
+
+    def each(touched: DataFrame, batch_id: int) -> None:
+        fresh = new_first_copies(touched)
+        write_batch_once(fresh, output, batch_id)
+        if totals_output is None or exists(spark, f"{totals_output}/batch={batch_id}/_SUCCESS"):
+            return
+        mine = spark.read.parquet(f"{output}/batch={batch_id}")
+        delta = mine.groupBy("VendorID").agg(
+            F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum("total_amount").alias("total_sum")
+        )
+        previous = _latest_batch(spark, totals_output, batch_id)
+        if previous is None:
+            previous = spark.createDataFrame([], TOTALS_SCHEMA)
+        write_batch_once(_add_totals(previous, delta), totals_output, batch_id)
+
+    query = (
+        trips_seen(rows)
+        .writeStream.outputMode("update")
+        .foreachBatch(each)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
+
+
+def first_copies_of(spark: SparkSession, output: str) -> DataFrame:
+    """All first copies emitted so far."""
+    return spark.read.option("basePath", output).parquet(f"{output}/batch=*").select(*FIRST_COPY_COLUMNS)
+
+
+def vendor_totals_of(spark: SparkSession, totals_output: str) -> DataFrame:
+    """The latest per-vendor running totals."""
+    batches = spark.read.option("basePath", totals_output).parquet(f"{totals_output}/batch=*")
+    last = batches.agg(F.max("batch")).first()[0]
+    return batches.where(F.col("batch") == last).select("VendorID", "trips", "total_sum")
 
 
 def distinct_notices_stream(notices: DataFrame) -> DataFrame:
@@ -126,16 +162,3 @@ def run_append(stream: DataFrame, output: str, checkpoint: str) -> None:
         .start()
     )
     query.awaitTermination()
-
-
-def run_snapshots(stream: DataFrame, publish, checkpoint: str) -> None:
-    """Run a complete-mode aggregation, handing every new snapshot of the
-    result to ``publish(df, batch_id)``."""
-    query = (
-        stream.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()

@@ -73,10 +73,15 @@ def test_first_copies_whatever_the_batch_sizes(spark, parts):
     os.makedirs(landing)
     _land_parquet(spark, rows, landing, parts)
     schema = spark.createDataFrame([], ROW_SCHEMA).schema
-    dedup.run_append(dedup.first_copies(dedup.row_stream(spark, landing, schema)), f"{run}/out", f"{run}/ck")
-    got = spark.read.parquet(f"{run}/out").toPandas()
+    dedup.run_first_copies(spark, dedup.row_stream(spark, landing, schema), f"{run}/out", f"{run}/ck", f"{run}/totals")
+    got = dedup.first_copies_of(spark, f"{run}/out").toPandas()
     assert set(got.record_id) == _expected_first(rows)
     assert len(got) == len(set(got.record_id))
+    firsts = pd.DataFrame(rows, columns=["record_id", "source_file", "line_number", *DATA_COLUMNS])
+    firsts = firsts[firsts.record_id.isin(got.record_id)]
+    want = firsts.groupby("VendorID", dropna=False).agg(trips=("record_id", "size"), total_sum=("total_amount", "sum")).reset_index()
+    totals = dedup.vendor_totals_of(spark, f"{run}/totals").toPandas()
+    assert_same_rows(totals, want[["VendorID", "trips", "total_sum"]], key=["VendorID"])
 
 
 def test_restart_neither_reemits_nor_loses(spark):
@@ -91,8 +96,8 @@ def test_restart_neither_reemits_nor_loses(spark):
     for wave in (names[:2], names[2:]):
         for n in wave:
             os.replace(os.path.join(staging, n), os.path.join(landing, n))
-        dedup.run_append(dedup.first_copies(dedup.row_stream(spark, landing, schema)), f"{run}/out", f"{run}/ck")
-    got = spark.read.parquet(f"{run}/out").toPandas()
+        dedup.run_first_copies(spark, dedup.row_stream(spark, landing, schema), f"{run}/out", f"{run}/ck")
+    got = dedup.first_copies_of(spark, f"{run}/out").toPandas()
     assert sorted(got.record_id) == sorted(_expected_first(rows))
 
 

@@ -74,4 +74,4 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
     assert "IsNotNull(tpep_pickup_datetime)" in pushed
     assert "ReadSchema: struct<record_id:bigint,source_file:string,tpep_pickup_datetime:string>" in scan
     text = _physical(reports.trips_by_pickup_hour(spark, sf001)).toString()
-    assert "record_id" in text and "source_file" not in text
+    assert "source_file" not in text and "line_number" not in text

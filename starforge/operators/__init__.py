@@ -3,6 +3,7 @@
 from starforge.operators.dedup import first_occurrence
 from starforge.operators.keys import dense_index, quantile_bounds
 from starforge.operators.sampling import bernoulli_sample
+from starforge.operators.spread import spread_if_small
 from starforge.operators.star import DimensionSpec, StarSpec, build_dimension, build_fact, join_fact, star_report
 
 __all__ = [
@@ -15,5 +16,6 @@ __all__ = [
     "first_occurrence",
     "join_fact",
     "quantile_bounds",
+    "spread_if_small",
     "star_report",
 ]

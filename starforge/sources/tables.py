@@ -4,18 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.operators.spread import spread_if_small
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``{tables_dir}/{name}.parquet``.
 
     Column pruning and filters applied later still reach the Parquet scan.
-    A table stored in fewer splits than the cluster has cores (a small file
-    of one or two row groups) is spread over all cores first, so per-row
-    work such as parsing does not run in one or two tasks; a large table
-    already arrives in many splits and is left as it is.
+    A small table stored in fewer splits than there are cores is spread over
+    all cores first (see ``spread_if_small``); large tables are read as they are.
     """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spread_if_small(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))

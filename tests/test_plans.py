@@ -75,3 +75,12 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<record_id:bigint,source_file:string,tpep_pickup_datetime:string>" in scan
     text = _physical(reports.trips_by_pickup_hour(spark, sf001)).toString()
     assert "source_file" not in text and "line_number" not in text
+
+
+def test_only_small_inputs_are_spread(spark, sf001, monkeypatch):
+    from starforge.operators import spread
+
+    small = spark.read.parquet(f"{sf001}/trip_records.parquet")
+    assert spread.spread_if_small(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(spread, "SMALL_INPUT_BYTES", 10)
+    assert spread.spread_if_small(small).rdd.getNumPartitions() == small.rdd.getNumPartitions()

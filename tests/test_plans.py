@@ -84,3 +84,28 @@ def test_only_small_inputs_are_spread(spark, sf001, monkeypatch):
     assert spread.spread_if_small(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     monkeypatch.setattr(spread, "SMALL_INPUT_BYTES", 10)
     assert spread.spread_if_small(small).rdd.getNumPartitions() == small.rdd.getNumPartitions()
+
+
+def test_hot_trip_is_folded_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from starforge.plans.trips import DATA_COLUMNS, prepare_trips
+
+    # Made-up rows: one trip re-sent so often that it is a third of all rows.
+    n = 30_000
+    base = spark.range(n).select(
+        F.col("id").alias("record_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(2)).otherwise(F.col("id") % 5 + 1).cast("bigint").alias("VendorID"),
+        F.when(F.col("id") % 3 == 0, F.lit("2024-01-01 00:00:00"))
+        .otherwise(F.format_string("2024-01-01 %02d:%02d:%02d", F.col("id") % 24, F.col("id") % 60, F.floor(F.col("id") / 60) % 60))
+        .alias("tpep_pickup_datetime"),
+        F.when(F.col("id") % 3 == 0, F.lit(1.0)).otherwise(F.col("id").cast("double")).alias("fare_amount"),
+    )
+    keyed = prepare_trips(base, rows_hint=n)
+    distinct = base.drop("record_id").distinct().count()
+    assert keyed.count() == distinct
+    hot = keyed.where((F.col("fare_amount") == 1.0) & (F.col("tpep_pickup_datetime") == F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))).collect()
+    assert len(hot) == 1 and hot[0].trip_id == 0
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min(record_id" in plan
+    assert len(DATA_COLUMNS) == 20

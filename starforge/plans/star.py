@@ -22,9 +22,7 @@ from pyspark.sql import functions as F
 from starforge.functions import PAYMENT_TYPE_NAMES, RATE_CODE_NAMES, decode, wkt_point
 from starforge.operators import build_dimension, build_fact, join_fact, star_report
 from starforge.plans.trips import (
-    CLASSIC_COLUMNS,
     DIMENSIONS,
-    ORIGIN_COLUMNS,
     REPORT_COLUMNS,
     REPORT_TABLE,
     TRIP_STAR,
@@ -318,7 +316,6 @@ def overwrite_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "CLASSIC_COLUMNS",
     "StarLoad",
     "analysis_report",
     "analysis_report_of",

@@ -10,7 +10,6 @@ import tempfile
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from starforge.plans import star
 from starforge.plans.trips import DATA_COLUMNS, TRIP_STAR

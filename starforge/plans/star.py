@@ -30,7 +30,7 @@ from starforge.plans.trips import (
     prepare_trips,
     typed_trip_rows,
 )
-from starforge.session import new_run_dir
+from starforge.session import new_run_dir, remove_own_folder
 from starforge.sources import read_table
 from starforge.warehouse import Warehouse
 
@@ -47,6 +47,11 @@ class StarLoad:
     def keyed(self) -> DataFrame:
         return self.warehouse.spark.read.parquet(self.keyed_path)
 
+    def release(self) -> None:
+        """Remove the keyed base this refresh wrote; the published tables do
+        not depend on it.  Call it once nothing still reads ``keyed()``."""
+        remove_own_folder(self.warehouse.spark, self.keyed_path)
+
 
 def fresh_warehouse(spark: SparkSession, prefix: str = "trip_star") -> Warehouse:
     """A new, empty database in the shared folder."""
@@ -244,7 +249,7 @@ def location_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the star from all trip_records; return the published fact table."""
     wh = fresh_warehouse(spark)
-    refresh_star(spark, _trip_rows(spark, tables_dir), wh)
+    refresh_star(spark, _trip_rows(spark, tables_dir), wh).release()
     return wh.table(TRIP_STAR.fact_name)
 
 
@@ -258,19 +263,19 @@ def fact_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark)
-    refresh_star(spark, _trip_rows(spark, tables_dir), wh)
+    refresh_star(spark, _trip_rows(spark, tables_dir), wh).release()
     return analysis_report_of(wh)
 
 
 def report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark)
-    refresh_star(spark, _trip_rows(spark, tables_dir), wh)
+    refresh_star(spark, _trip_rows(spark, tables_dir), wh).release()
     return publish_report(wh)
 
 
 def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark)
-    refresh_star(spark, _trip_rows(spark, tables_dir), wh)
+    refresh_star(spark, _trip_rows(spark, tables_dir), wh).release()
     return wh.row_counts(TRIP_STAR.table_names)
 
 
@@ -284,7 +289,7 @@ def truncate_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill the star and the report, then clear all nine tables; one row per
     table with its row count (0) and its column count (kept definitions)."""
     wh = fresh_warehouse(spark)
-    refresh_star(spark, _trip_rows(spark, tables_dir), wh)
+    refresh_star(spark, _trip_rows(spark, tables_dir), wh).release()
     publish_report(wh)
     names = (*TRIP_STAR.table_names, REPORT_TABLE)
     wh.truncate(names)

@@ -63,3 +63,13 @@ def ship_code(*modules) -> None:
             cloudpickle.register_pickle_by_value(m)
         except ValueError:
             pass
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (and only such
+    a folder: callers pass paths they got from ``new_run_dir``)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -6,11 +6,13 @@ the tuple of its 20 data columns; copies differ only in where they came from
 whichever copy it meets first inside a micro-batch, which need not be the
 earliest, so trips are de-duplicated with a streaming aggregation instead:
 per trip, the state store keeps the copy with the smallest record_id and the
-first and last micro-batch that touched the trip (the batch timestamp).  In
-update mode every batch hands over the trips it touched; those whose first
-and last batch are this one are new, and exactly those are emitted.  State,
-like the batch timestamp of a replayed batch, lives in the checkpoint, so a
-restart neither re-emits nor loses a trip, and all of it runs in the JVM.
+largest record_id seen.  In update mode every batch hands over the trips it
+touched.  Rows arrive in record_id order, so a trip first seen in this batch
+has its earliest copy above the highest record_id of all earlier batches,
+and a trip seen before has it at or below; each batch records that high
+mark (one number, written once per batch id).  State lives in the
+checkpoint, so a restart neither re-emits nor loses a trip, and all of it
+runs in the JVM.
 
 Emitted rows and running totals are written once per batch id, so a batch
 that is replayed after a failure is not written twice.
@@ -43,24 +45,21 @@ def row_stream(spark: SparkSession, folder: str, schema, max_files_per_batch: in
 
 
 def trips_seen(rows: DataFrame) -> DataFrame:
-    """Streaming aggregation per trip: its earliest copy and the first and
-    last batch (timestamp) that touched it.  Run in update mode."""
-    # In a streaming query the current timestamp is the batch's own,
-    # recorded with the batch, so a replayed batch sees the same value.
-    typed = typed_trip_rows(rows, keep=ORIGIN_COLUMNS).withColumn("_batch", F.current_timestamp())
+    """Streaming aggregation per trip: its earliest copy and the largest
+    record_id among its copies so far.  Run in update mode."""
+    typed = typed_trip_rows(rows, keep=ORIGIN_COLUMNS)
     return typed.groupBy(*DATA_COLUMNS).agg(
         F.min(F.struct(*[F.col(c) for c in ORIGIN_COLUMNS])).alias("_first"),
-        F.min("_batch").alias("_first_batch"),
-        F.max("_batch").alias("_last_batch"),
+        F.max("record_id").alias("_last_id"),
     )
 
 
-def new_first_copies(touched: DataFrame) -> DataFrame:
+def new_first_copies(touched: DataFrame, high_mark: int | None) -> DataFrame:
     """From one batch of ``trips_seen`` output, the first copies of the trips
-    first seen in that batch."""
-    return touched.where(F.col("_first_batch") == F.col("_last_batch")).select(
-        *[F.col(f"_first.{c}").alias(c) for c in ORIGIN_COLUMNS], *DATA_COLUMNS
-    )
+    first seen in that batch: those whose earliest record_id lies above the
+    highest record_id of all earlier batches (``high_mark``)."""
+    fresh = touched if high_mark is None else touched.where(F.col("_first.record_id") > F.lit(high_mark))
+    return fresh.select(*[F.col(f"_first.{c}").alias(c) for c in ORIGIN_COLUMNS], *DATA_COLUMNS)
 
 
 def _add_totals(previous: DataFrame, delta: DataFrame) -> DataFrame:
@@ -86,9 +85,19 @@ def run_first_copies(
     ``totals_output``, per-vendor running totals (trips, total_sum) are kept
     as one snapshot per batch in ``totals_output/batch=N``."""
 
+    marks = f"{output.rstrip('/')}_marks"
+
     def each(touched: DataFrame, batch_id: int) -> None:
-        fresh = new_first_copies(touched)
+        previous_mark = _latest_batch(spark, marks, batch_id)
+        high = previous_mark.first()["high_mark"] if previous_mark is not None else None
+        fresh = new_first_copies(touched, high)
         write_batch_once(fresh, output, batch_id)
+        if not exists(spark, f"{marks}/batch={batch_id}/_SUCCESS"):
+            seen = touched.agg(F.max("_last_id").alias("m")).first()["m"]
+            top = max(v for v in (high, seen) if v is not None) if (high is not None or seen is not None) else None
+            spark.createDataFrame([(top,)], "high_mark bigint").coalesce(1).write.mode("overwrite").parquet(
+                f"{marks}/batch={batch_id}"
+            )
         if totals_output is None or exists(spark, f"{totals_output}/batch={batch_id}/_SUCCESS"):
             return
         mine = spark.read.parquet(f"{output}/batch={batch_id}")

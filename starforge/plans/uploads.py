@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starforge.plans.landing import distinct_notices, is_data_file
 from starforge.plans.star import StarLoad, load_star
 from starforge.plans.trips import CLASSIC_COLUMNS, DATA_COLUMNS, TRIP_SCHEMA, prepare_trips
-from starforge.session import new_run_dir
+from starforge.session import new_run_dir, remove_own_folder
 from starforge.sources import read_table
 from starforge.sources.csv_text import ParsedLines, header_layout, parse_lines, read_text_lines
 from starforge.warehouse import Warehouse
@@ -75,15 +75,25 @@ def receive_positions(rows: DataFrame, notices: DataFrame) -> DataFrame:
 
 def refresh_star_from_uploads(
     spark: SparkSession, lines: DataFrame, notices: DataFrame, warehouse: Warehouse
-) -> StarLoad:
+) -> tuple[StarLoad, ParsedLines]:
     """Parse uploads, publish the quarantine, and replace the star with the
-    good rows' trips (ids in landing order)."""
+    good rows' trips (ids in landing order).  Returns the load and the
+    parsed lines, whose intermediates the caller may release."""
     parsed = parse_uploads(lines)
     rows = receive_positions(upload_rows(parsed), notices)
     keyed = prepare_trips(rows, order_col="receive_pos")
     load = load_star(spark, keyed, warehouse)
     warehouse.publish({QUARANTINE_TABLE: parsed.quarantine})
-    return load
+    return load, parsed
+
+
+def refresh_and_tidy(spark: SparkSession, lines: DataFrame, notices: DataFrame, warehouse: Warehouse) -> None:
+    """``refresh_star_from_uploads``, then remove this run's intermediates
+    (the parsed lines and the keyed base); the published tables stay."""
+    load, parsed = refresh_star_from_uploads(spark, lines, notices, warehouse)
+    load.release()
+    if parsed.location:
+        remove_own_folder(spark, parsed.location)
 
 
 # ---------------------------------------------------------------------------
@@ -106,7 +116,7 @@ def upload_star_refresh_files(
     """Star refresh from the CSV files below ``upload_root``; landing times
     come from ``landing_files`` in ``tables_dir``.  Returns the fact table."""
     notices = read_table(spark, tables_dir, "landing_files")
-    refresh_star_from_uploads(spark, read_text_lines(spark, upload_root), notices, warehouse)
+    refresh_and_tidy(spark, read_text_lines(spark, upload_root), notices, warehouse)
     return warehouse.table("fact_table")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from starforge.session import shared_dir
 
 # Staging writes of one load that may run as concurrent Spark jobs.
-PARALLEL_WRITES = 4
+PARALLEL_WRITES = 8
 
 
 class Warehouse:

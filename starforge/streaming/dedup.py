@@ -94,10 +94,9 @@ def run_first_copies(
         write_batch_once(fresh, output, batch_id)
         if not exists(spark, f"{marks}/batch={batch_id}/_SUCCESS"):
             seen = touched.agg(F.max("_last_id").alias("m")).first()["m"]
-            top = max(v for v in (high, seen) if v is not None) if (high is not None or seen is not None) else None
-            spark.createDataFrame([(top,)], "high_mark bigint").coalesce(1).write.mode("overwrite").parquet(
-                f"{marks}/batch={batch_id}"
-            )
+            known = [v for v in (high, seen) if v is not None]
+            mark = spark.createDataFrame([(max(known) if known else None,)], "high_mark bigint")
+            mark.coalesce(1).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
         if totals_output is None or exists(spark, f"{totals_output}/batch={batch_id}/_SUCCESS"):
             return
         mine = spark.read.parquet(f"{output}/batch={batch_id}")

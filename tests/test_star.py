@@ -171,3 +171,29 @@ def test_create_tables_keeps_typed_empty_tables(spark):
     wh.create_tables({n: df.schema for n, df in tables.items()})
     assert len(spark.catalog.listTables(wh.database)) == 8
 
+
+
+def test_wkt_points_on_edge_values(spark):
+    from starforge.functions import wkt_point
+
+    # Made-up coordinates: negative zero, a missing latitude, and a value
+    # needing all six decimals.
+    rows = [(-0.0, 0.0), (-73.789012, None), (-73.789012, 40.647125), (0.0000004, -0.0000006)]
+    df = spark.createDataFrame(rows, "lon double, lat double")
+    got = [r.p for r in df.select(wkt_point("lon", "lat").alias("p")).collect()]
+    assert got == ["POINT(0.000000 0.000000)", None, "POINT(-73.789012 40.647125)", "POINT(0.000000 -0.000001)"]
+
+
+def test_publish_switches_nothing_when_one_write_fails(spark, sf0001):
+    wh = star.fresh_warehouse(spark, "test_partial")
+    rows = read_table(spark, sf0001, "trip_records")
+    star.refresh_star(spark, rows, wh)
+    before = {t: wh.table(t).count() for t in TRIP_STAR.table_names}
+    tables = {t: wh.table(t).limit(3) for t in TRIP_STAR.table_names}
+    # Made-up failure: one of the eight staged writes raises while running.
+    tables["payment_type_dim"] = tables["payment_type_dim"].withColumn(
+        "payment_type_name", F.raise_error(F.lit("made-up write failure")).cast("string")
+    )
+    with pytest.raises(Exception, match="made-up write failure"):
+        wh.publish(tables)
+    assert {t: wh.table(t).count() for t in TRIP_STAR.table_names} == before

@@ -109,3 +109,36 @@ class Warehouse:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+    def current_snapshot(self, table: str) -> str:
+        """The folder the table reads now."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location").rstrip("/")
+
+    def snapshots(self, table: str) -> DataFrame:
+        """Every snapshot written for ``table``: its folder, whether the table
+        reads it now, and its row count (from Parquet footers), oldest first.
+
+        Lists one folder per load, so the listing grows with the number of
+        loads, never with the data.
+        """
+        jvm = self.spark.sparkContext._jvm
+        base = jvm.org.apache.hadoop.fs.Path(f"{self.location}/{table}")
+        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        current = self.current_snapshot(table).split(":", 1)[-1].lstrip("/")
+        found = []
+        if fs.exists(base):
+            for st in fs.listStatus(base):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith("snapshot-"):
+                    path = st.getPath().toString()
+                    found.append((st.getModificationTime(), name, path, path.split(":", 1)[-1].lstrip("/") == current))
+        found.sort()
+        rows = [(table, name, path, now, self.spark.read.parquet(path).count()) for _, name, path, now in found]
+        return self.spark.createDataFrame(
+            rows, "table_name string, snapshot string, path string, current boolean, row_count bigint"
+        )
+
+    def rollback(self, table: str, snapshot_path: str) -> None:
+        """Point ``table`` back at an earlier snapshot (one catalog update)."""
+        self.switch(table, snapshot_path, self.table(table).schema)

@@ -197,3 +197,17 @@ def test_publish_switches_nothing_when_one_write_fails(spark, sf0001):
     with pytest.raises(Exception, match="made-up write failure"):
         wh.publish(tables)
     assert {t: wh.table(t).count() for t in TRIP_STAR.table_names} == before
+
+
+def test_snapshot_history_and_rollback(spark, sf0001, sf001):
+    wh = star.fresh_warehouse(spark, "test_history")
+    first = star.refresh_star(spark, read_table(spark, sf0001, "trip_records"), wh)
+    star.refresh_star(spark, read_table(spark, sf001, "trip_records"), wh)
+    history = wh.snapshots("fact_table").toPandas()
+    assert len(history) == 2
+    assert list(history.current) == [False, True]
+    n_first = first.keyed().count()
+    assert history.row_count.iloc[0] == n_first
+    wh.rollback("fact_table", history.path.iloc[0])
+    assert wh.table("fact_table").count() == n_first
+    assert list(wh.snapshots("fact_table").toPandas().current) == [True, False]

@@ -109,3 +109,19 @@ def test_hot_trip_is_folded_before_the_shuffle(spark):
     plan = keyed._jdf.queryExecution().executedPlan().toString()
     assert "partial_min(record_id" in plan
     assert len(DATA_COLUMNS) == 20
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd):
+    from starforge.plans import star, uploads
+    from tests.compare import assert_same_rows
+
+    on_trips = star.prepared_trips(spark, odd).toPandas()
+    on_bad = uploads.csv_quarantine_lines(spark, odd).toPandas()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off_trips = star.prepared_trips(spark, odd).toPandas()
+        off_bad = uploads.csv_quarantine_lines(spark, odd).toPandas()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert_same_rows(off_trips, on_trips, key=["trip_id"])
+    assert_same_rows(off_bad, on_bad, key=["file_name", "line_number"])

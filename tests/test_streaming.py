@@ -165,3 +165,24 @@ def test_failed_file_refresh_keeps_tables_and_file(spark):
     assert all(wh.table(t).count() == 3 for t in TRIP_STAR.table_names)
     assert refresh_on_arrival(spark, where, wh) == []
     assert wh.table("fact_table").count() == 3
+
+
+def test_hourly_counts_ignore_the_session_zone(spark):
+    rows = made_up_rows(n=200, seed=11)
+    schema = spark.createDataFrame([], ROW_SCHEMA).schema
+    results = []
+    for zone in ("UTC", "America/New_York"):
+        run = tempfile.mkdtemp(prefix="starforge-hourly-")
+        landing = f"{run}/landing"
+        os.makedirs(landing)
+        _land_parquet(spark, rows, landing, 3)
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            stream = dedup.hourly_pickups(dedup.row_stream(spark, landing, schema), lateness="1 hour")
+            dedup.run_append(stream, f"{run}/out", f"{run}/ck")
+            results.append(spark.read.parquet(f"{run}/out").toPandas())
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(results[0]) > 0
+    assert_same_rows(results[1], results[0], key=["hour_start"])
+    assert ((results[0].hour_end - results[0].hour_start).dt.total_seconds() == 3600).all()

@@ -127,9 +127,9 @@ def proven_cutoffs(
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     held_out = measures.where(~base_failed()).join(known, "doc_id")
     counts = _tries(held_out).groupBy("lang", "measure", "cutoff").agg(
-        F.count_if("quality = 1").alias("good"),
-        F.count_if("rejects and quality = 1").alias("rejected"),
-        F.count_if("rejects and quality != 1").alias("caught"),
+        F.count_if(F.expr("quality = 1")).alias("good"),
+        F.count_if(F.expr("rejects and quality = 1")).alias("rejected"),
+        F.count_if(F.expr("rejects and quality != 1")).alias("caught"),
     )
     languages = counts.select("lang").distinct().agg(F.count("*").alias("languages"))
     tests = sum(len(c) for c in CUTOFFS.values())

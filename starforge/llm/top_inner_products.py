@@ -58,9 +58,13 @@ def best_of_bin(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
     else:  # Python's whole numbers, slower but of any size
         none, kind = -(10**700), object
         queries, vectors = (np.array([[int(x) for x in row] for row in m], object).reshape(m.shape) for m in (queries, vectors))
+
+    def ordered(scores: np.ndarray, places: np.ndarray | int) -> np.ndarray:
+        return (scores.astype(np.int64) if small else np.clip(scores, -(2**63), 2**63 - 1)) * n + (n - 1 - places)
+
     starts = np.arange(0, n, BLOCK_ROWS)
     high, low = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
-    bounds = (np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T).astype(kind) * n + (n - 1)
+    bounds = ordered(np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T, 0)
     best = np.full((len(queries), k), none, kind)
     visits = np.argsort(-bounds, axis=1)
     every = np.arange(len(queries))
@@ -71,7 +75,7 @@ def best_of_bin(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
         for block in np.unique(block_of[reachable]):
             rows = np.flatnonzero(reachable & (block_of == block))
             places = np.arange(starts[block], min(starts[block] + BLOCK_ROWS, n))
-            found = (queries[rows] @ vectors[places].T).astype(kind) * n + (n - 1 - places)
+            found = ordered(queries[rows] @ vectors[places].T, places)
             found[query_ids[rows, None] == ids[places]] = none
             pool = np.concatenate([best[rows], found], axis=1)
             best[rows] = (np.partition(pool, -k, axis=1) if small else np.sort(pool, axis=1))[:, -k:]
@@ -80,7 +84,7 @@ def best_of_bin(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
     return pd.DataFrame({
         "query_id": np.repeat(query_ids, k)[taken.ravel()],
         "vec_id": ids[places],
-        "score": np.clip(scores, -(2**63), 2**63 - 1).astype(np.int64),
+        "score": scores.astype(np.int64),
     })
 
 
@@ -92,7 +96,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
     gets them all.  Rows with the query's own id are no candidates.  Vectors that
     are null or hold a null or non-finite component take no part.  Vectors of
     unequal length are compared as if filled up with zeros.  Scores beyond the
-    range of a long are returned as its nearest end.
+    range of a long count as its nearest end, and so as ties.
     """
     ship_code(sys.modules[__name__])
     whole = whole_components(F.col("embedding")).alias("whole")

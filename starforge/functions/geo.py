@@ -31,7 +31,7 @@ def wkt_point(lon: Column | str, lat: Column | str) -> Column:
 def grid_cell(coord: Column | str) -> Column:
     """The 0.01-degree band of a coordinate: floor(round(v * 1e6) / 10000),
     computed on whole micro-degrees."""
-    micro = F.round(_col(coord) * F.lit(1_000_000.0)).cast("bigint")
+    micro = F.round(_col(coord) * F.lit(1_000_000.0)).try_cast("bigint")
     return F.floor(micro / F.lit(MICRODEGREES_PER_CELL)).cast("bigint")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 WALLCLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # 'YYYY-MM-DD HH:MM:SS' with a space or a 'T' between date and time.
-_WALLCLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+_WALLCLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -63,7 +63,14 @@ class Warehouse:
         return path
 
     def switch(self, table: str, path: str, schema: StructType) -> None:
-        """Point ``table`` at a written snapshot (create it on first use)."""
+        """Point ``table`` at a written snapshot.
+
+        A table that is new, or whose columns differ from the snapshot's, is
+        defined anew; its data folders are never touched.
+        """
+        shape = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+        if self.exists(table) and self.table(table).dtypes != shape:
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
         if self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
         else:
@@ -75,13 +82,25 @@ class Warehouse:
         """Replace the contents of several tables.
 
         All snapshots are written first (some as concurrent jobs); if any
-        write fails, no table changes.  Returns each table's new snapshot path.
+        write fails, no table changes.  If a table can't be switched, those already
+        switched go back to what they held.  Returns each table's new snapshot path.
         """
         names = list(tables)
         with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(names)))) as pool:
             paths = dict(zip(names, pool.map(lambda n: self.stage(n, tables[n]), names)))
-        for name in names:
-            self.switch(name, paths[name], tables[name].schema)
+        before = {n: (self.current_snapshot(n), self.table(n).schema) if self.exists(n) else None for n in names}
+        tried = []
+        try:
+            for name in names:
+                tried.append(name)
+                self.switch(name, paths[name], tables[name].schema)
+        except Exception:
+            for name in reversed(tried):
+                if before[name]:
+                    self.switch(name, *before[name])
+                else:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            raise
         return paths
 
     def create_tables(self, schemas: Mapping[str, StructType]) -> None:

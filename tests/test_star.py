@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from starforge.plans import star
 from starforge.plans.oracles import reference_sql
 from starforge.plans.trips import REPORT_TABLE, TRIP_SCHEMA, TRIP_STAR, prepare_trips
 from starforge.sources import read_table
+from starforge.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -211,3 +214,29 @@ def test_snapshot_history_and_rollback(spark, sf0001, sf001):
     wh.rollback("fact_table", history.path.iloc[0])
     assert wh.table("fact_table").count() == n_first
     assert list(wh.snapshots("fact_table").toPandas().current) == [True, False]
+
+
+def test_a_failed_switch_puts_all_tables_back(spark, monkeypatch):
+    warehouse = Warehouse(spark, f"switch_{uuid.uuid4().hex[:8]}")
+    names = [f"t{k}" for k in range(8)]
+    warehouse.publish({n: spark.range(3) for n in names})
+    switch = Warehouse.switch
+
+    def failing(self, table, path, schema):
+        if table == "t4" and "snapshot" in path and path not in old:
+            raise OSError("made-up failure")
+        switch(self, table, path, schema)
+
+    old = {warehouse.current_snapshot(n) for n in names}
+    monkeypatch.setattr(Warehouse, "switch", failing)
+    with pytest.raises(OSError, match="made-up"):
+        warehouse.publish({n: spark.range(5) for n in names})
+    assert {warehouse.table(n).count() for n in names} == {3}
+
+
+def test_readers_see_a_load_with_other_columns(spark):
+    warehouse = Warehouse(spark, f"columns_{uuid.uuid4().hex[:8]}")
+    for load in (spark.range(3), spark.range(4).selectExpr("id", "id * 2 AS twice"), spark.range(2)):
+        warehouse.publish({"t": load})
+        assert warehouse.table("t").columns == load.columns
+        assert sorted(warehouse.table("t").collect()) == sorted(load.collect())

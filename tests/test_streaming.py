@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+import time
 
 import pandas as pd
 import pytest
@@ -186,3 +187,28 @@ def test_hourly_counts_ignore_the_session_zone(spark):
     assert len(results[0]) > 0
     assert_same_rows(results[1], results[0], key=["hour_start"])
     assert ((results[0].hour_end - results[0].hour_start).dt.total_seconds() == 3600).all()
+
+
+def _landed(folder, name: str, fare: float, age_days: int = 0) -> None:
+    """A made-up upload of one trip."""
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(f"VendorID,fare_amount\n1,{fare}\n")
+    if age_days:
+        then = time.time() - age_days * 86400
+        os.utime(path, (then, then))
+
+
+def test_old_files_and_reused_names_are_read_before_archiving(spark, tmp_path):
+    where = LandingStream(*(str(tmp_path / part) for part in ("landing", "archive", "checkpoint")), max_files_per_batch=1)
+    output = str(tmp_path / "out")
+    _landed(tmp_path / "landing", "trips.csv", 1)
+    _landed(tmp_path / "landing", "old+1.csv", 2, age_days=10)
+    assert ingest_uploads(spark, where, output, stop_after_batches=1) == []
+    assert sorted(ingest_uploads(spark, where, output)) == ["old+1.csv", "trips.csv"]
+    _landed(tmp_path / "landing", "trips.csv", 3, age_days=1)
+    assert ingest_uploads(spark, where, output) == ["trips.csv"]
+    assert ingest_uploads(spark, where, output) == []
+    rows = sorted((r.file_name, r.fare_amount) for r in ingested_rows(spark, output).collect())
+    assert rows == [("old+1.csv", 2.0), ("trips.csv", 1.0), ("trips.csv", 3.0)]
+    assert len(list((tmp_path / "archive").glob("*.csv"))) == 3

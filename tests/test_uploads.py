@@ -14,7 +14,7 @@ import pytest
 from starforge.plans import uploads
 from starforge.plans.trips import CLASSIC_COLUMNS, DATA_COLUMNS, TRIP_SCHEMA
 from starforge.sources import read_table
-from starforge.sources.csv_text import read_text_lines
+from starforge.sources.csv_text import parse_lines, read_text_lines
 from tests.compare import assert_same_rows
 
 NULLS = {"", "NA", "N/A", "null", "NULL", "NaN", "None"}
@@ -200,3 +200,16 @@ def test_columns_bind_by_name_and_tokens_become_null(spark):
     assert q == {3: "bad_value", 4: "bad_value", 7: "field_count"}
     outcomes = {x.line_number: x.outcome for x in parsed.outcomes.collect()}
     assert outcomes[1] == "header" and outcomes[5] == "skipped" and outcomes[6] == "skipped"
+
+
+def test_damaged_and_odd_lines_get_their_outcome(spark):
+    """Made-up lines: a quote inside a field, two carriage returns, second 60, thousands of quoted fields."""
+    lines = [
+        "VendorID,store_and_fwd_flag,tpep_pickup_datetime", '1,a"b,2024-01-02 10:00:59', "1,N,2024-01-02 12:00:60",
+        '1,"N, ""late""",2024-01-02 10:00:00\r', "1,N,2024-01-02 10:00:00\r\r", ",".join(['"x"'] * 10_000), ',"",',
+    ]
+    rows = [("f.csv", k + 1, line) for k, line in enumerate(lines)]
+    parsed = parse_lines(spark.createDataFrame(rows, "file_name string, line_number bigint, line string"), TRIP_SCHEMA)
+    got = {r.line_number: (r.outcome, r.store_and_fwd_flag) for r in parsed.outcomes.collect()}
+    assert {k: v[0] for k, v in got.items()} == {1: "header", 2: "good", 3: "bad", 4: "good", 5: "bad", 6: "bad", 7: "good"}
+    assert got[2][1] == 'a"b' and got[4][1] == 'N, "late"'

@@ -282,7 +282,9 @@ def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark)
     load = refresh_star(spark, _trip_rows(spark, tables_dir), wh)
-    return consistency_checks(load)
+    checks = consistency_checks(load)
+    # Run here, so that a broken star fails the job whatever is done with the six rows.
+    return spark.createDataFrame(checks.collect(), checks.schema)
 
 
 def truncate_star(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,5 +25,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     sizes = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     share = F.when(F.col("label") == 1, per_class / max(1, sizes.get(1, 0))).otherwise(per_class / max(1, sizes.get(0, 0)))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
-    chosen = docs.select("doc_id", "text").join(drawn, "doc_id").where(F.length("text") <= LONGEST_SAMPLE)
+    # The drawn ids are about 2 * per_class, so the texts need not move to meet them.
+    chosen = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where(F.length("text") <= LONGEST_SAMPLE)
     return chosen.select("doc_id", "text", F.col("label").cast("int").alias("label")).toPandas().sort_values("doc_id", ignore_index=True)

@@ -5,7 +5,6 @@ from starforge.functions.codes import PAYMENT_TYPE_NAMES, RATE_CODE_NAMES, decod
 from starforge.functions.geo import SERVICE_BOX, grid_cell, in_service_box, is_zero_point, wkt_point
 from starforge.functions.money import cents
 from starforge.functions.time import (
-    date_part_columns,
     day_of_month,
     duration_seconds,
     hour_of_day,
@@ -21,7 +20,6 @@ __all__ = [
     "RATE_CODE_NAMES",
     "SERVICE_BOX",
     "cents",
-    "date_part_columns",
     "day_of_month",
     "decode",
     "duration_seconds",

@@ -81,18 +81,6 @@ def duration_seconds(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("bigint")
 
 
-def date_part_columns(ts: str, prefix: str) -> list[Column]:
-    """hour, day, month, year and weekday of a timestamp column, named
-    ``{prefix}_hour`` and so on, in that order."""
-    return [
-        hour_of_day(ts).alias(f"{prefix}_hour"),
-        day_of_month(ts).alias(f"{prefix}_day"),
-        month_of_year(ts).alias(f"{prefix}_month"),
-        year_of(ts).alias(f"{prefix}_year"),
-        weekday_monday0(ts).alias(f"{prefix}_weekday"),
-    ]
-
-
 def _epoch_ntz() -> Column:
     return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
@@ -100,12 +88,7 @@ def _epoch_ntz() -> Column:
 def wallclock_instant(ts: Column | str) -> Column:
     """The wall-clock time read as if it were UTC, as a TIMESTAMP instant.
 
-    Event-time watermarks need TIMESTAMP; this mapping keeps hour windows on
-    wall-clock hours whatever the session time zone.
+    Seconds between such instants are wall-clock seconds whatever the session
+    time zone.
     """
     return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch_ntz(), _col(ts)))
-
-
-def instant_wallclock(ts: Column | str) -> Column:
-    """Inverse of ``wallclock_instant``: back to TIMESTAMP_NTZ."""
-    return F.timestamp_add("SECOND", F.unix_seconds(_col(ts)), _epoch_ntz())

@@ -1,84 +1,57 @@
-"""Dense surrogate keys 0..N-1 in the order of a unique column.
+"""Running values over rows in the order of a unique whole-number column.
 
-A global ``row_number() OVER (ORDER BY x)`` runs in one task.  Instead the
-rows are cut into ranges of ``x`` whose boundaries come from approximate
-quantiles, numbered inside each range by a window partitioned on the range,
-and shifted by the number of rows in all earlier ranges.  The table of
-per-range offsets has one row per range, a number chosen up front, so it is
-broadcast with a known size bound.
+A global window ``OVER (ORDER BY x)`` runs in one task.  Instead the rows are
+cut into ranges of equal width: ``x`` is unique, so no range holds more rows than
+its width.  Each range is worked on by itself and then joined to what the earlier
+ranges add up to, a table of one row per range.
 
 Every step is a pure function of the data: a recomputed task after an
-executor loss produces the same ids.
+executor loss produces the same values.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows numbered by one window task; sized to sort comfortably in executor memory.
-DEFAULT_ROWS_PER_RANGE = 4_000_000
-
-# Above this many ranges (an offsets table of some 25 MB) the offsets are
-# joined without a broadcast.
-MAX_BROADCAST_RANGES = 2_000_000
+# A range spans 2 ** RANGE_BITS positions.
+RANGE_BITS = 18
 
 
-def quantile_bounds(
-    df: DataFrame, col: str, rows: int, rows_per_range: int = DEFAULT_ROWS_PER_RANGE
-) -> list[float]:
-    """Interior range boundaries of ``col`` for about ``rows`` rows.
+def _range_of(order_col: str, range_bits: int) -> Column:
+    return F.shiftright(F.col(order_col).cast("bigint"), range_bits)
 
-    Returns an empty list when one range is enough.  Reads only ``col``.
-    """
-    ranges = max(1, math.ceil(rows / rows_per_range))
-    if ranges == 1:
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    # Rank error of a quarter range keeps every range within 50% of its target size.
-    bounds = df.select(F.col(col).cast("double").alias(col)).approxQuantile(col, probs, 1.0 / (4 * ranges))
-    return sorted(set(b for b in bounds if b is not None and not math.isnan(b)))
 
+def _earlier_ranges() -> Window:
+    return Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
 
-def dense_index(
-    df: DataFrame,
-    order_col: str,
-    out_col: str,
-    bounds: Sequence[float] = (),
-) -> DataFrame:
-    """Add ``out_col`` = 0-based rank of ``order_col`` (unique, non-null).
-
-    ``bounds`` are interior range boundaries (see ``quantile_bounds``); any
-    increasing values give correct ids, good ones give balanced tasks.
-    """
-    if bounds:
-        splits = [-math.inf, *sorted(set(bounds)), math.inf]
-        staged = df.withColumn("_order_d", F.col(order_col).cast("double"))
-        ranged = (
-            Bucketizer(splits=splits, inputCol="_order_d", outputCol="_range")
-            .transform(staged)
-            .drop("_order_d")
-            .withColumn("_range", F.col("_range").cast("int"))
-        )
-        n_ranges = len(splits) - 1
-    else:
-        ranged = df.withColumn("_range", F.lit(0))
-        n_ranges = 1
 
+def dense_index(df: DataFrame, order_col: str, out_col: str, range_bits: int = RANGE_BITS) -> DataFrame:
+    """Add ``out_col`` = 0-based rank of ``order_col`` (unique, non-null)."""
+    ranged = df.withColumn("_range", _range_of(order_col, range_bits))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    if n_ranges <= MAX_BROADCAST_RANGES:
-        offsets = F.broadcast(offsets)
-
-    within = Window.partitionBy("_range").orderBy(F.col(order_col))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(_earlier_ranges()), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(order_col)
     numbered = ranged.withColumn("_pos", F.row_number().over(within) - 1)
     return (
         numbered.join(offsets, "_range")
         .withColumn(out_col, (F.col("_offset") + F.col("_pos")).cast("bigint"))
         .drop("_range", "_offset", "_pos")
     )
+
+
+def earlier_maximum(
+    df: DataFrame, order_col: str, value_col: str, out_col: str, range_bits: int = RANGE_BITS
+) -> DataFrame:
+    """Add ``out_col`` = largest ``value_col`` among the rows with a smaller
+    ``order_col`` (unique, non-null); null for the first row."""
+    ranged = df.withColumn("_range", _range_of(order_col, range_bits))
+    tops = ranged.groupBy("_range").agg(F.max(value_col).alias("_top"))
+    before = tops.select("_range", F.max("_top").over(_earlier_ranges()).alias("_before"))
+    within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("_inside", F.max(value_col).over(within))
+        .join(before, "_range")
+        .withColumn(out_col, F.greatest("_before", "_inside"))
+        .drop("_range", "_before", "_inside")
+    )

@@ -65,22 +65,43 @@ def hotspot_points(trips: DataFrame) -> DataFrame:
     return located.groupBy(lon, lat).agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def hotspot_clusters(points: DataFrame, k: int = HOTSPOTS, seed: int = 7, max_iter: int = 1000) -> DataFrame:
-    """Lloyd's k-means on (longitude, latitude) until centres stop moving;
-    returns cluster_id, center_lon, center_lat, trips, with each centre the
-    weighted mean of the points nearest to it."""
+def _nearest(centres: list[tuple[float, float]]) -> Column:
+    """Position of the centre nearest to a pickup point, ties to the first."""
+    distances = [
+        F.struct(
+            (F.pow(F.col("pickup_longitude") - lon, 2) + F.pow(F.col("pickup_latitude") - lat, 2)).alias("d"), F.lit(k).alias("k")
+        )
+        for k, (lon, lat) in enumerate(centres)
+    ]
+    return F.least(*distances)["k"] if len(distances) > 1 else F.lit(0)
+
+
+def hotspot_clusters(points: DataFrame, k: int = HOTSPOTS, seed: int = 7, max_iter: int = 100) -> DataFrame:
+    """Weighted k-means on (longitude, latitude): cluster_id, center_lon,
+    center_lat, trips, with each centre the mean of the points nearest to it.
+
+    Spark's k-means gives the start, at most ``max_iter`` steps on; further steps
+    follow until no point changes its cluster.
+    """
     features = VectorAssembler(inputCols=["pickup_longitude", "pickup_latitude"], outputCol="features")
     data = features.transform(points).persist()
+    weighted = [(F.sum(F.col(c) * F.col("weight")) / F.sum("weight")).alias(c) for c in ("pickup_longitude", "pickup_latitude")]
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-12, weightCol="weight").fit(data)
+        before, centres = None, [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+        while True:
+            changed = F.sum((_nearest(before) != _nearest(centres)).cast("bigint")) if before else F.count("*")
+            found = data.groupBy(_nearest(centres).alias("cluster")).agg(
+                *weighted, F.sum("weight").alias("trips"), changed.alias("changed")
+            ).collect()
+            if not any(r.changed for r in found):
+                break
+            means = {r.cluster: (r.pickup_longitude, r.pickup_latitude) for r in found}
+            before, centres = centres, [means.get(i, centre) for i, centre in enumerate(centres)]
     finally:
         data.unpersist()
-    assigned = model.transform(features.transform(points))
-    return assigned.groupBy(F.col("prediction").cast("bigint").alias("cluster_id")).agg(
-        (F.sum(F.col("pickup_longitude") * F.col("weight")) / F.sum("weight")).alias("center_lon"),
-        (F.sum(F.col("pickup_latitude") * F.col("weight")) / F.sum("weight")).alias("center_lat"),
-        F.sum("weight").cast("bigint").alias("trips"),
-    )
+    rows = [(r.cluster, r.pickup_longitude, r.pickup_latitude, int(r.trips)) for r in found]
+    return points.sparkSession.createDataFrame(rows, "cluster_id bigint, center_lon double, center_lat double, trips bigint")
 
 
 def pickup_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

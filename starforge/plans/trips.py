@@ -23,7 +23,7 @@ from starforge.functions import (
     weekday_monday0,
     year_of,
 )
-from starforge.operators import DimensionSpec, StarSpec, dense_index, first_occurrence, quantile_bounds
+from starforge.operators import DimensionSpec, StarSpec, dense_index, first_occurrence
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -188,28 +188,15 @@ def distinct_trips(rows: DataFrame, order_col: str = "record_id", carry: tuple[s
     return first_occurrence(rows, DATA_COLUMNS, order_col, carry=carry, copies_col="copies")
 
 
-def number_trips(trips: DataFrame, order_col: str, bounds: list[float], keep_order: bool = False) -> DataFrame:
-    """Add ``trip_id``, the 0-based rank of ``order_col``, and put it first;
-    ``keep_order`` keeps ``order_col`` (the trip's first receive position) last."""
-    keyed = dense_index(trips, order_col, "trip_id", bounds)
-    return keyed.select("trip_id", *DATA_COLUMNS, *([order_col] if keep_order else []))
-
-
-def prepare_trips(
-    rows: DataFrame, order_col: str = "record_id", rows_hint: int | None = None, keep_order: bool = False
-) -> DataFrame:
+def prepare_trips(rows: DataFrame, order_col: str = "record_id", keep_order: bool = False) -> DataFrame:
     """Parse, de-duplicate and number received trip rows.
 
-    ``rows`` are received rows with a unique, non-null receive position
-    ``order_col`` and the data columns (timestamps as text or already
-    parsed).  Returns trip_id and the 20 data columns, one row per trip
-    (and ``order_col`` of the trip's first row when ``keep_order``).
-
-    Range boundaries for the numbering come from the receive positions of
-    the raw rows (one column read), which spread like those of the trips.
+    ``rows`` are received rows with a unique, non-null, whole-number receive
+    position ``order_col`` and the data columns (timestamps as text or already
+    parsed).  Returns trip_id (the 0-based rank of the trip's first receive
+    position) and the 20 data columns, one row per trip, and with
+    ``keep_order`` also that position.
     """
-    typed = typed_trip_rows(rows, keep=(order_col,))
-    trips = distinct_trips(typed, order_col)
-    n = rows_hint if rows_hint is not None else rows.select(order_col).count()
-    bounds = quantile_bounds(rows, order_col, n)
-    return number_trips(trips, order_col, bounds, keep_order)
+    trips = distinct_trips(typed_trip_rows(rows, keep=(order_col,)), order_col)
+    keyed = dense_index(trips, order_col, "trip_id")
+    return keyed.select("trip_id", *DATA_COLUMNS, *([order_col] if keep_order else []))

@@ -105,9 +105,11 @@ def csv_scan_files(spark: SparkSession, upload_root: str) -> DataFrame:
     return upload_rows(parse_uploads(read_text_lines(spark, upload_root)))
 
 
-def csv_quarantine_files(spark: SparkSession, upload_root: str) -> DataFrame:
-    """Bad lines of the CSV files below ``upload_root``, with their reason."""
-    return parse_uploads(read_text_lines(spark, upload_root)).quarantine
+def csv_quarantine_files(spark: SparkSession, upload_root: str, warehouse: Warehouse) -> DataFrame:
+    """Publish the bad lines of the CSV files below ``upload_root``, with their
+    reason, as the quarantine table; returns the table."""
+    warehouse.publish({QUARANTINE_TABLE: parse_uploads(read_text_lines(spark, upload_root), materialise=False).quarantine})
+    return warehouse.table(QUARANTINE_TABLE)
 
 
 def upload_star_refresh_files(

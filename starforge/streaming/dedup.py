@@ -26,16 +26,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.time import instant_wallclock, wallclock_instant
-from starforge.plans.trips import DATA_COLUMNS, ORIGIN_COLUMNS, PICKUP, typed_trip_rows
+from starforge.plans.trips import DATA_COLUMNS, ORIGIN_COLUMNS, typed_trip_rows
 from starforge.streaming.files import exists
 from starforge.streaming.ingest import write_batch_once
 
 FIRST_COPY_COLUMNS = (*ORIGIN_COLUMNS, *DATA_COLUMNS)
 
-# How late (behind the newest pickup seen) a row may arrive and still count.
-DEFAULT_LATENESS = "2 days"
-
 TOTALS_SCHEMA = "VendorID bigint, trips bigint, total_sum double"
 
 
@@ -70,7 +66,8 @@ def _add_totals(previous: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def _latest_batch(spark: SparkSession, root: str, before: int) -> DataFrame | None:
+def latest_batch(spark: SparkSession, root: str, before: int) -> DataFrame | None:
+    """What the last batch with a number below ``before`` stored, if any."""
     for b in range(before - 1, -1, -1):
         if exists(spark, f"{root}/batch={b}/_SUCCESS"):
             return spark.read.parquet(f"{root}/batch={b}")
@@ -88,7 +85,7 @@ def run_first_copies(
     marks = f"{output.rstrip('/')}_marks"
 
     def each(touched: DataFrame, batch_id: int) -> None:
-        previous_mark = _latest_batch(spark, marks, batch_id)
+        previous_mark = latest_batch(spark, marks, batch_id)
         high = previous_mark.first()["high_mark"] if previous_mark is not None else None
         fresh = new_first_copies(touched, high)
         write_batch_once(fresh, output, batch_id)
@@ -103,7 +100,7 @@ def run_first_copies(
         delta = mine.groupBy("VendorID").agg(
             F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum("total_amount").alias("total_sum")
         )
-        previous = _latest_batch(spark, totals_output, batch_id)
+        previous = latest_batch(spark, totals_output, batch_id)
         if previous is None:
             previous = spark.createDataFrame([], TOTALS_SCHEMA)
         write_batch_once(_add_totals(previous, delta), totals_output, batch_id)
@@ -136,28 +133,6 @@ def distinct_notices_stream(notices: DataFrame) -> DataFrame:
     return notices.dropDuplicates(["notice_id"])
 
 
-def hourly_pickups(rows: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming pickup counts per wall-clock hour with a lateness bound.
-
-    Copies of a trip within the lateness bound count once; rows whose pickup
-    is older than the newest pickup seen minus ``lateness`` are too late and
-    dropped.  An hour is emitted once, when no more rows can reach it.
-    """
-    typed = typed_trip_rows(rows, keep=("record_id",)).where(F.col(PICKUP).isNotNull())
-    timed = typed.withColumn("_event", wallclock_instant(PICKUP))
-    counted = (
-        timed.withWatermark("_event", lateness)
-        .dropDuplicatesWithinWatermark(list(DATA_COLUMNS))
-        .groupBy(F.window("_event", "1 hour").alias("_hour"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
-    )
-    return counted.select(
-        instant_wallclock(F.col("_hour.start")).alias("hour_start"),
-        instant_wallclock(F.col("_hour.end")).alias("hour_end"),
-        "trips",
-    )
-
-
 def run_append(stream: DataFrame, output: str, checkpoint: str) -> None:
     """Run an append-mode stream into Parquet files until all available input
     is processed (the file sink's log makes the output exactly-once)."""

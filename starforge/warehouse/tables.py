@@ -1,34 +1,35 @@
-"""Parquet tables that are replaced in one visible step.
+"""Published tables that are replaced in one visible step.
 
 Spark's ``mode('overwrite')`` first removes the old data, so a failed write
-can leave a table empty or dropped.  Here every load writes a new, immutable
-snapshot folder, and only once *all* snapshots of a load are written does
-each table switch to its new folder with ``ALTER TABLE ... SET LOCATION``, a
-catalog update.  A reader sees the old snapshot or the new one, never a mix
-or nothing, and a failed load leaves every table on its previous snapshot.
-
-The switches of several tables are separate catalog updates: between the
-first and the last, some tables already show the new load.  Superseded
-snapshots are left in place so that readers holding them keep working; a
-retention policy on the warehouse folder removes them later.
+can leave a table empty or dropped.  Here every load writes new, immutable
+Parquet snapshots, and a published table is a view of its current one.  Once
+*all* snapshots of a load are written, each view is replaced, which changes rows
+and columns in one catalog update.  A reader sees the old snapshot or the new
+one, never a mix or nothing, and a failed load leaves every table as it was.
+
+The updates of several tables are separate: between the first and the last,
+some tables already show the new load.  Every finished load is recorded, so that
+all its tables can be put back together.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starforge.session import shared_dir
+from starforge.session import remove_own_folder, shared_dir
+from starforge.streaming.files import exists
 
 # Staging writes of one load that may run as concurrent Spark jobs.
 PARALLEL_WRITES = 8
 
+LOADS_SCHEMA = "table_name string, path string, loaded_at timestamp"
+
 
 class Warehouse:
     """A catalog database whose tables are published as Parquet snapshots."""
@@ -36,6 +37,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        self._written: set[str] = set()
         if not spark.catalog.databaseExists(database):
             where = location or f"{shared_dir(spark)}/warehouse/{database}.db"
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
@@ -52,34 +54,42 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
-    def _snapshot_path(self, table: str) -> str:
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return f"{self.location}/{table}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
-
     def stage(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as a new snapshot of ``table``; the table is untouched."""
-        path = self._snapshot_path(table)
+        path = f"{self.location}/{table}/snapshot-{uuid.uuid4().hex}"
+        self._written.add(path)
         df.write.parquet(path)
         return path
 
-    def switch(self, table: str, path: str, schema: StructType) -> None:
-        """Point ``table`` at a written snapshot.
-
-        A table that is new, or whose columns differ from the snapshot's, is
-        defined anew; its data folders are never touched.
-        """
-        shape = [(f.name, f.dataType.simpleString()) for f in schema.fields]
-        if self.exists(table) and self.table(table).dtypes != shape:
-            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
-        if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
+    def switch(self, table: str, path: str | None) -> None:
+        """Let readers of ``table`` see a written snapshot, or no table at all."""
+        if path is None:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(table)}")
         else:
-            self.spark.catalog.createTable(
-                f"{self.database}.{table}", path=path, source="parquet", schema=schema
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.qualified(table)} TBLPROPERTIES ('snapshot' = '{path}')"
+                f" AS SELECT * FROM parquet.`{path}`"
             )
 
+    def _switch_all(self, paths: Mapping[str, str], record: bool) -> None:
+        """Switch all tables, or put back those already switched and fail."""
+        before = {n: self.current_snapshot(n) if self.exists(n) else None for n in paths}
+        tried = []
+        try:
+            for name, path in paths.items():
+                tried.append(name)
+                self.switch(name, path)
+            if record:
+                load = self.spark.createDataFrame(list(paths.items()), "table_name string, path string")
+                load = load.coalesce(1).withColumn("loaded_at", F.current_timestamp())
+                load.write.parquet(f"{self.location}/_loads/load-{uuid.uuid4().hex}")
+        except Exception:
+            for name in reversed(tried):
+                self.switch(name, before[name])
+            raise
+
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
-        """Replace the contents of several tables.
+        """Replace the contents and columns of several tables.
 
         All snapshots are written first (some as concurrent jobs); if any
         write fails, no table changes.  If a table can't be switched, those already
@@ -88,19 +98,7 @@ class Warehouse:
         names = list(tables)
         with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(names)))) as pool:
             paths = dict(zip(names, pool.map(lambda n: self.stage(n, tables[n]), names)))
-        before = {n: (self.current_snapshot(n), self.table(n).schema) if self.exists(n) else None for n in names}
-        tried = []
-        try:
-            for name in names:
-                tried.append(name)
-                self.switch(name, paths[name], tables[name].schema)
-        except Exception:
-            for name in reversed(tried):
-                if before[name]:
-                    self.switch(name, *before[name])
-                else:
-                    self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            raise
+        self._switch_all(paths, record=True)
         return paths
 
     def create_tables(self, schemas: Mapping[str, StructType]) -> None:
@@ -131,33 +129,57 @@ class Warehouse:
 
     def current_snapshot(self, table: str) -> str:
         """The folder the table reads now."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
-        return next(r.data_type for r in rows if r.col_name == "Location").rstrip("/")
-
-    def snapshots(self, table: str) -> DataFrame:
-        """Every snapshot written for ``table``: its folder, whether the table
-        reads it now, and its row count (from Parquet footers), oldest first.
-
-        Lists one folder per load, so the listing grows with the number of
-        loads, never with the data.
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)} ('snapshot')").first()["value"]
+
+    def loads(self) -> DataFrame:
+        """Every finished load, one row per table: table_name, load_number (from 1,
+        per database), loaded_at and path.  A rollback is no load."""
+        root = f"{self.location}/_loads"
+        if not exists(self.spark, root):
+            return self.spark.createDataFrame([], f"load_number bigint, {LOADS_SCHEMA}")
+        recorded = self.spark.read.schema(LOADS_SCHEMA).parquet(f"{root}/load-*")
+        return recorded.withColumn("load_number", F.dense_rank().over(Window.orderBy("loaded_at")).cast("bigint"))
+
+    def snapshots(self) -> DataFrame:
+        """``loads`` with ``kept`` (its data can still be read), ``is_current``
+        (readers see it now) and ``row_count`` (null once expired).
+
+        The driver handles one row per load and table; rows are counted from
+        Parquet footers in one scan.
+        """
+        loads = self.loads().collect()
+        current = {n: self.current_snapshot(n) for n in {r.table_name for r in loads} if self.exists(n)}
+        kept = {r.path for r in loads if exists(self.spark, r.path)}
+        listed = self.spark.createDataFrame(
+            [(r.table_name, r.load_number, r.loaded_at, r.path, r.path in kept, current.get(r.table_name) == r.path) for r in loads],
+            "table_name string, load_number bigint, loaded_at timestamp, path string, kept boolean, is_current boolean",
+        ).withColumn("snapshot", F.substring_index("path", "/", -1))
+        if not kept:
+            return listed.select("*", F.lit(None).cast("bigint").alias("row_count")).drop("snapshot")
+        files = self.spark.read.schema(StructType([])).parquet(*sorted(kept))
+        counts = files.groupBy(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("snapshot")).agg(F.count("*").alias("found"))
+        row_count = F.when(F.col("kept"), F.coalesce("found", F.lit(0)))
+        return listed.join(counts, "snapshot", "left").withColumn("row_count", row_count).drop("snapshot", "found")
+
+    def rollback(self, load_number: int) -> None:
+        """Put all tables of an earlier load back on it together, or none."""
+        paths = {r.table_name: r.path for r in self.loads().where(F.col("load_number") == load_number).collect()}
+        gone = [p for p in paths.values() if not exists(self.spark, p)]
+        if gone or not paths:
+            raise ValueError(f"load {load_number} can't be read any more: {gone or 'no such load'}")
+        self._switch_all(paths, record=False)
+
+    def expire(self, keep: int = 1) -> list[str]:
+        """Delete the data of all but each table's newest ``keep`` loads.
+
+        What readers see now always stays.  Only snapshots that this object wrote
+        are deleted; those of earlier processes are left to the storage's own
+        retention rules.  Returns the deleted folders.
         """
-        jvm = self.spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(f"{self.location}/{table}")
-        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        current = self.current_snapshot(table).split(":", 1)[-1].lstrip("/")
-        found = []
-        if fs.exists(base):
-            for st in fs.listStatus(base):
-                name = st.getPath().getName()
-                if st.isDirectory() and name.startswith("snapshot-"):
-                    path = st.getPath().toString()
-                    found.append((st.getModificationTime(), name, path, path.split(":", 1)[-1].lstrip("/") == current))
-        found.sort()
-        rows = [(table, name, path, now, self.spark.read.parquet(path).count()) for _, name, path, now in found]
-        return self.spark.createDataFrame(
-            rows, "table_name string, snapshot string, path string, current boolean, row_count bigint"
-        )
-
-    def rollback(self, table: str, snapshot_path: str) -> None:
-        """Point ``table`` back at an earlier snapshot (one catalog update)."""
-        self.switch(table, snapshot_path, self.table(table).schema)
+        newest = Window.partitionBy("table_name").orderBy(F.desc("load_number"))
+        old = self.loads().withColumn("age", F.row_number().over(newest)).where(F.col("age") > keep).collect()
+        expired = [r.path for r in old if r.path in self._written and self.current_snapshot(r.table_name) != r.path]
+        for path in expired:
+            remove_own_folder(self.spark, path)
+            self._written.discard(path)
+        return expired

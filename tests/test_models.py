@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.plans import models, reports
@@ -17,8 +18,10 @@ def _auc(labels: np.ndarray, scores: np.ndarray) -> float:
     return (order[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
 
 
-def test_hotspot_clusters_obey_kmeans_laws(spark, sf001):
-    got = models.pickup_hotspot_clusters(spark, sf001).toPandas().sort_values("cluster_id")
+@pytest.mark.parametrize("steps", [1, 100])
+def test_hotspot_clusters_obey_kmeans_laws(spark, sf001, steps):
+    points = models.hotspot_points(reports.trips_of(spark, sf001))
+    got = models.hotspot_clusters(points, max_iter=steps).toPandas().sort_values("cluster_id")
     pts = models.hotspot_points(reports.trips_of(spark, sf001)).toPandas()
     assert list(got.cluster_id) == list(range(8))
     assert (got.trips > 0).all()

@@ -101,7 +101,7 @@ def test_hot_trip_is_folded_before_the_shuffle(spark):
         .alias("tpep_pickup_datetime"),
         F.when(F.col("id") % 3 == 0, F.lit(1.0)).otherwise(F.col("id").cast("double")).alias("fare_amount"),
     )
-    keyed = prepare_trips(base, rows_hint=n)
+    keyed = prepare_trips(base)
     distinct = base.drop("record_id").distinct().count()
     assert keyed.count() == distinct
     hot = keyed.where((F.col("fare_amount") == 1.0) & (F.col("tpep_pickup_datetime") == F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))).collect()

@@ -7,10 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.operators import dense_index, quantile_bounds
+from starforge.operators import dense_index
 from starforge.plans import star
 from starforge.plans.oracles import reference_sql
-from starforge.plans.trips import DATA_COLUMNS, distinct_trips, number_trips, prepare_trips, typed_trip_rows
+from starforge.plans.trips import DATA_COLUMNS, prepare_trips
 from starforge.sources import read_table
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -23,13 +23,11 @@ def test_prepared_trips_match_reference_sql(spark, sf001):
     assert sorted(got.trip_id) == list(range(len(got)))
 
 
-def test_ids_do_not_depend_on_range_count(spark, sf001):
+def test_ids_do_not_depend_on_range_width(spark, sf001, monkeypatch):
     rows = read_table(spark, sf001, "trip_records")
-    typed = typed_trip_rows(rows, keep=("record_id",))
-    one = number_trips(distinct_trips(typed), "record_id", []).toPandas()
-    bounds = quantile_bounds(rows, "record_id", 20000, rows_per_range=1500)
-    assert len(bounds) > 5
-    many = number_trips(distinct_trips(typed), "record_id", bounds).toPandas()
+    one = prepare_trips(rows).toPandas()
+    monkeypatch.setattr(dense_index, "__defaults__", (10,))
+    many = prepare_trips(rows).toPandas()
     assert_same_rows(many, one, key=["trip_id"])
 
 
@@ -37,15 +35,15 @@ def test_ids_do_not_depend_on_split_size_or_row_order(spark, sf001):
     rows = read_table(spark, sf001, "trip_records")
     base = prepare_trips(rows).toPandas()
     shuffled = rows.repartition(13, F.rand(7))
-    again = prepare_trips(shuffled, rows_hint=20000).toPandas()
+    again = prepare_trips(shuffled).toPandas()
     assert_same_rows(again, base, key=["trip_id"])
 
 
-def test_dense_index_with_arbitrary_bounds(spark):
-    df = spark.range(0, 5000, 3).withColumnRenamed("id", "pos")
-    out = dense_index(df, "pos", "rank", bounds=[10.0, 11.0, 2000.5, 4000.0]).toPandas()
-    out = out.sort_values("pos")
-    assert list(out["rank"]) == list(range(len(out)))
+def test_trips_are_deduplicated_once(spark, sf001):
+    keyed = prepare_trips(spark.read.parquet(f"{sf001}/trip_records.parquet"))
+    keyed.collect()
+    plan = keyed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 1, plan
 
 
 def test_golden_rows(spark):

@@ -202,18 +202,23 @@ def test_publish_switches_nothing_when_one_write_fails(spark, sf0001):
     assert {t: wh.table(t).count() for t in TRIP_STAR.table_names} == before
 
 
-def test_snapshot_history_and_rollback(spark, sf0001, sf001):
+def test_snapshot_history_rollback_and_expiry(spark):
     wh = star.fresh_warehouse(spark, "test_history")
-    first = star.refresh_star(spark, read_table(spark, sf0001, "trip_records"), wh)
-    star.refresh_star(spark, read_table(spark, sf001, "trip_records"), wh)
-    history = wh.snapshots("fact_table").toPandas()
-    assert len(history) == 2
-    assert list(history.current) == [False, True]
-    n_first = first.keyed().count()
-    assert history.row_count.iloc[0] == n_first
-    wh.rollback("fact_table", history.path.iloc[0])
-    assert wh.table("fact_table").count() == n_first
-    assert list(wh.snapshots("fact_table").toPandas().current) == [True, False]
+    for n in (3, 5, 0):
+        wh.publish({"a": spark.range(n), "b": spark.range(n).withColumn("extra", F.lit(n))})
+
+    def history():
+        rows = wh.snapshots().orderBy("table_name", "load_number").collect()
+        return [(r.load_number, r.kept, r.is_current, r.row_count) for r in rows if r.table_name == "b"]
+
+    assert history() == [(1, True, False, 3), (2, True, False, 5), (3, True, True, 0)]
+    wh.rollback(1)
+    assert (wh.table("a").count(), wh.table("b").count()) == (3, 3)
+    assert len(wh.expire(keep=1)) == 2 and wh.expire(keep=1) == []
+    assert history() == [(1, True, True, 3), (2, False, False, None), (3, True, False, 0)]
+    with pytest.raises(ValueError):
+        wh.rollback(2)
+    assert wh.table("a").count() == 3
 
 
 def test_a_failed_switch_puts_all_tables_back(spark, monkeypatch):

@@ -14,11 +14,13 @@ import pytest
 
 from starforge.plans import star
 from starforge.plans.trips import DATA_COLUMNS, TRIP_STAR
-from starforge.streaming import dedup
+from starforge.streaming import dedup, lateness
 from starforge.streaming.ingest import LandingStream, consumed_files, ingest_uploads, ingested_quarantine, ingested_rows
 from starforge.streaming.refresh import refresh_on_arrival
 from tests.compare import assert_same_rows
 
+DAY = 24 * 3600
+
 ROW_SCHEMA = (
     "record_id bigint, source_file string, line_number bigint, VendorID bigint, tpep_pickup_datetime string, "
     "tpep_dropoff_datetime string, passenger_count bigint, trip_distance double, pickup_longitude double, "
@@ -168,25 +170,38 @@ def test_failed_file_refresh_keeps_tables_and_file(spark):
     assert wh.table("fact_table").count() == 3
 
 
-def test_hourly_counts_ignore_the_session_zone(spark):
+@pytest.mark.parametrize("zone, parts", [("UTC", 1), ("America/New_York", 4)])
+def test_hours_lose_no_trip_and_late_rows_are_counted(spark, zone, parts):
     rows = made_up_rows(n=200, seed=11)
-    schema = spark.createDataFrame([], ROW_SCHEMA).schema
-    results = []
-    for zone in ("UTC", "America/New_York"):
-        run = tempfile.mkdtemp(prefix="starforge-hourly-")
-        landing = f"{run}/landing"
-        os.makedirs(landing)
-        _land_parquet(spark, rows, landing, 3)
-        spark.conf.set("spark.sql.session.timeZone", zone)
-        try:
-            stream = dedup.hourly_pickups(dedup.row_stream(spark, landing, schema), lateness="1 hour")
-            dedup.run_append(stream, f"{run}/out", f"{run}/ck")
-            results.append(spark.read.parquet(f"{run}/out").toPandas())
-        finally:
-            spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert len(results[0]) > 0
-    assert_same_rows(results[1], results[0], key=["hour_start"])
-    assert ((results[0].hour_end - results[0].hour_start).dt.total_seconds() == 3600).all()
+    run = tempfile.mkdtemp(prefix="starforge-hourly-")
+    landing = f"{run}/landing"
+    os.makedirs(landing)
+    _land_parquet(spark, rows, landing, parts)
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        stream = dedup.row_stream(spark, landing, spark.createDataFrame([], ROW_SCHEMA).schema)
+        lateness.run_arrivals(spark, stream, f"{run}/out", f"{run}/ck")
+        hours = {r.hour_start: (r.trips, r.late_trips, r.closed) for r in lateness.hourly_counts(spark, f"{run}/out", DAY).collect()}
+        audit = {tuple(r) for r in lateness.late_row_audit(spark, f"{run}/out", DAY).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+    newest, delays, first = None, {}, {}
+    for row in rows:
+        pickup = pd.Timestamp(row[4])
+        hour = pickup.floor("h").to_pydatetime()
+        over = newest - hour - pd.Timedelta(hours=1) if newest else pd.Timedelta(0)
+        delay = max(0, int(over.total_seconds()))
+        delays.setdefault(hour, []).append(delay)
+        first.setdefault((hour, row[3:]), delay)
+        newest = max(newest or pickup, pickup)
+    per_hour = {h: [d for (hour, _), d in first.items() if hour == h] for h in delays}
+    closed = {h: (newest - h).total_seconds() - 3600 >= DAY for h in delays}
+    assert hours == {h: (len(d), sum(x >= DAY for x in d), closed[h]) for h, d in per_hour.items()}
+    assert audit == {
+        (h, len(delays[h]), sum(x >= DAY for x in delays[h]), sum(x >= DAY for x in d), max(d)) for h, d in per_hour.items() if closed[h]
+    }
+    assert any(lost for _, _, _, lost, _ in audit)
 
 
 def _landed(folder, name: str, fare: float, age_days: int = 0) -> None:

@@ -227,10 +227,10 @@ def test_a_failed_switch_puts_all_tables_back(spark, monkeypatch):
     warehouse.publish({n: spark.range(3) for n in names})
     switch = Warehouse.switch
 
-    def failing(self, table, path, schema):
+    def failing(self, table, path):
         if table == "t4" and "snapshot" in path and path not in old:
             raise OSError("made-up failure")
-        switch(self, table, path, schema)
+        switch(self, table, path)
 
     old = {warehouse.current_snapshot(n) for n in names}
     monkeypatch.setattr(Warehouse, "switch", failing)

@@ -3,10 +3,14 @@
 Each block of text on a page lies under a path of block-level tags, with their
 class, from the root.  Length and punctuation are summed per path and divided by its blocks:
 running text has long, punctuated blocks, lists of links don't.  A path's ratio
-is smoothed over the paths of the same container (an article if there is one),
-so that short paragraphs and headings go with the text around them.  Paths
-whose fused ratio is well below the page's best are dropped.  Parts that their
-tag or name marks as menus, adverts, comments and the like never count.
+is smoothed over the paths of the same container, weighted by their text, so that
+short paragraphs and headings go with the text around them; all articles of a
+page are one container.  Lying in an article or the main element raises a ratio,
+links lower it.  Paths whose fused ratio is well below the page's best are dropped.
+
+Menus, footers and the like never count.  Names such as "sidebar" or "ad" and
+forms leave a part out only if its ratio is low as well, and never one that
+holds an article or the main element: pages are often named after what they have.
 """
 
 from __future__ import annotations
@@ -30,13 +34,15 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold main text.
-ASIDE = frozenset("head nav footer aside form button select option dialog menu iframe object audio video canvas map".split())
+ASIDE = frozenset("head nav footer aside button select option dialog menu iframe object audio video canvas map".split())
 CONTENT = frozenset(["article", "main"])
+PAGE = frozenset(["html", "body"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Starting one of these ends an open element of the same kind in the same container.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 CONTAINERS = frozenset("html body div section article main ul ol dl table td th blockquote aside nav header footer form".split())
 
-# Words in class, id and role that mark a part as something else than main text.
+# Words in class, id and role of parts that are seldom main text.
 OTHER_PARTS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer"
     " disqus dialog footer masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted"
@@ -58,6 +64,14 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？]")
 
 # A path is kept if its fused ratio is at least this share of the page's best.
 KEPT_SHARE = 0.2
+# Blocks of this length and with so many marks are running text; more adds nothing to a ratio.
+FULL_LENGTH = 400
+FULL_MARKS = 6
+# How much lying in an article or the main element raises a ratio.
+CONTENT_WEIGHT = 2
+# A part with a name like "comments" has a low ratio below this, or below this share of the other text's best.
+NAMED_RATIO = 1000
+NAMED_SHARE = 0.5
 
 
 class Open(NamedTuple):
@@ -66,37 +80,51 @@ class Open(NamedTuple):
     container: str
     content: bool
     other: bool
+    named: tuple[int, ...]  # the numbers of the elements around it, itself included, that a name or form marks
 
 
 class Block(NamedTuple):
     place: Open
     text: str
+    linked: int  # characters within links
 
 
 def _is_other_part(tag: str, attributes: str, in_content: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not in_content:
-        return True
-    if not attributes:
+    return tag in ASIDE or tag == "header" and not in_content or bool(attributes and tag not in PAGE and HIDDEN.search(attributes))
+
+
+def _is_named(tag: str, attributes: str, in_content: bool) -> bool:
+    if tag in PAGE or tag in CONTENT:
         return False
+    if tag == "form":
+        return True
     names = {w.lower() for m in NAMES.finditer(attributes) for w in WORDS_OF_NAME.findall(m[1] or m[2] or m[3] or "")}
-    return bool(names & OTHER_PARTS) or "header" in names and not in_content or bool(HIDDEN.search(attributes))
+    return bool(names & OTHER_PARTS) or "header" in names and not in_content
 
 
-def page_blocks(source: str) -> list[Block]:
-    """The blocks of text in page order, each with the place where it lies."""
+def page_blocks(source: str) -> tuple[list[Block], set[int]]:
+    """The blocks of text in page order, each with the place where it lies, and
+    the numbers of the marked elements that hold an article or the main element."""
     blocks: list[Block] = []
-    stack = [Open("", "", "", False, False)]
+    holders: set[int] = set()
+    stack = [Open("", "", "", False, False, ())]
     pieces: list[str] = []
+    marked = linked = 0
+    in_link = False
 
     def end_block() -> None:
+        nonlocal linked
         if pieces and (text := " ".join(html.unescape("".join(pieces)).split())):
-            blocks.append(Block(stack[-1], text))
+            blocks.append(Block(stack[-1], text, linked))
         pieces.clear()
+        linked = 0
 
     at = 0
     for token in TOKEN.finditer(source):
         if token.start() > at:
             pieces.append(source[at : token.start()])
+            if in_link:
+                linked += len(pieces[-1].strip())
         at = token.end()
         if not token["tag"]:
             continue
@@ -104,8 +132,16 @@ def page_blocks(source: str) -> list[Block]:
         if tag == "br":
             pieces.append(" ")
             continue
+        if tag == "a":
+            in_link = not token["end"]
         inline = tag in INLINE
-        if inline and (token["end"] or not token["attributes"] or not _is_other_part(tag, token["attributes"], stack[-1].content)):
+        above = stack[-1]
+        attributes = token["attributes"]
+        if inline and (
+            token["end"]
+            or not attributes
+            or not (_is_other_part(tag, attributes, above.content) or _is_named(tag, attributes, above.content))
+        ):
             continue
         end_block()
         if tag in VOID or inline:
@@ -123,36 +159,80 @@ def page_blocks(source: str) -> list[Block]:
                 if stack[k].tag in CONTAINERS:
                     break
         above = stack[-1]
-        other = above.other or _is_other_part(tag, token["attributes"], above.content)
-        kind = CLASS.search(token["attributes"])
+        other = above.other or _is_other_part(tag, attributes, above.content)
+        named = above.named
+        if _is_named(tag, attributes, above.content):
+            marked += 1
+            named = (*named, marked)
+        kind = CLASS.search(attributes)
         path = f"{above.path}/{tag}.{kind[1]}" if kind else f"{above.path}/{tag}"
-        container = above.container if above.content else path if tag in CONTAINERS else above.container
-        stack.append(Open(tag, path, container, above.content or tag in CONTENT, other))
+        if tag in CONTENT:
+            holders.update(named)
+            container = "article" if "article" in (tag, above.container) else "main"
+        else:
+            container = path if tag in CONTAINERS and not above.content else above.container
+        stack.append(Open(tag, path, container, above.content or tag in CONTENT, other, named))
     pieces.append(source[at:])
     end_block()
-    return blocks
+    return blocks, holders
 
 
-def main_text(source: str | None) -> str:
-    """The page's main blocks, joined by spaces."""
-    blocks = [b for b in page_blocks(source or "") if not b.place.other]
-    if any(b.place.content for b in blocks):
-        blocks = [b for b in blocks if b.place.content]
+def path_ratios(blocks: list[Block]) -> dict[str, float]:
+    """The fused ratio of each path: mean length and punctuation of its blocks, less the share of links."""
     length: dict[str, int] = defaultdict(int)
     marks: dict[str, int] = defaultdict(int)
     count: dict[str, int] = defaultdict(int)
-    for place, text in blocks:
-        for key in {place.path, f"in {place.container}"}:
-            length[key] += len(text)
-            marks[key] += len(PUNCTUATION.findall(text))
-            count[key] += 1
-
-    def fused(key: str) -> float:
-        return length[key] / count[key] * (1 + marks[key] / count[key])
-
-    ratio = {place.path: max(fused(place.path), fused(f"in {place.container}")) for place, _ in blocks}
-    least = KEPT_SHARE * max(ratio.values(), default=0)
-    return " ".join(text for place, text in blocks if place.content or ratio[place.path] >= least)
+    linked: dict[str, int] = defaultdict(int)
+    for place, text, links in blocks:
+        length[place.path] += len(text)
+        marks[place.path] += len(PUNCTUATION.findall(text))
+        count[place.path] += 1
+        linked[place.path] += 0 if place.tag in HEADINGS else min(links, len(text))
+    return {
+        path: min(length[path] / n, FULL_LENGTH) * (1 + min(marks[path] / n, FULL_MARKS)) * (1 - linked[path] / length[path])
+        for path, n in count.items()
+    }
+
+
+def _text_weighted(parts: list[tuple[object, int, float]]) -> dict[object, float]:
+    """The mean ratio of each key's text, from (key, length, ratio)."""
+    length: dict[object, int] = defaultdict(int)
+    total: dict[object, float] = defaultdict(float)
+    for key, size, ratio in parts:
+        length[key] += size
+        total[key] += size * ratio
+    return {key: total[key] / length[key] for key in length}
+
+
+def _without_named_parts(blocks: list[Block], holders: set[int]) -> list[Block]:
+    """Leaves out the parts that have both a name like "sidebar" and a low ratio."""
+    if not any(b.place.named for b in blocks):
+        return blocks
+    ratio = path_ratios(blocks)
+    parts = _text_weighted([(k, len(b.text), ratio[b.place.path]) for b in blocks for k in b.place.named if k not in holders])
+    size: dict[int, int] = defaultdict(int)
+    for b in blocks:
+        for k in b.place.named:
+            size[k] += len(b.text)
+    whole = sum(len(b.text) for b in blocks)
+    if not any(b.place.content for b in blocks):
+        # What holds most of such a page is the page, whatever its name.
+        parts = {k: r for k, r in parts.items() if 2 * size[k] <= whole}
+    best = max((ratio[b.place.path] for b in blocks if not any(k in parts for k in b.place.named)), default=0)
+    low = {k for k, r in parts.items() if r < max(NAMED_RATIO, NAMED_SHARE * best)}
+    return [b for b in blocks if low.isdisjoint(b.place.named)]
+
+
+def main_text(source: str | None) -> str:
+    """The page's main blocks, joined by spaces."""
+    blocks, holders = page_blocks(source or "")
+    blocks = _without_named_parts([b for b in blocks if not b.place.other], holders)
+    if any(b.place.content for b in blocks):
+        return " ".join(b.text for b in blocks if b.place.content)
+    ratio = path_ratios(blocks)
+    around = _text_weighted([(b.place.container, len(b.text), ratio[b.place.path]) for b in blocks])
+    least = KEPT_SHARE * max(around.values(), default=0)
+    return " ".join(b.text for b in blocks if max(ratio[b.place.path], around[b.place.container]) >= least)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

@@ -79,6 +79,22 @@ def test_main_text_leaves_out_other_parts(spark):
     assert main_text.main_text(f'<div class="post"><p>{long}<p>{long}</div><div class="links"><p>Home</p><p>About</p></div>') == f"{long}{long}".strip()
 
 
+PARAGRAPH = "<p>The council met on Monday and, after a long debate, agreed on the plan. Work begins in May, weather permitting.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="single has-sidebar"><article class="post category-social">{}</article></body>',
+        '<body><form id="page-form"><div class="text">{}</div><div class="sidebar"><p>Hot now</p></div></form></body>',
+        '<body><div class="search-page"><form><main>{}</main></form></div></body>',
+    ],
+)
+def test_names_and_forms_around_the_page_keep_its_text(page):
+    text = re.sub("<.*?>", "", PARAGRAPH)
+    assert main_text.main_text(page.format(PARAGRAPH * 3)) == " ".join([text] * 3)
+
+
 def test_clauses_count_words_by_their_use():
     symbol = toxicity.word_classes(toxicity.BUILT_IN)
     reported, negated, aimed, plain = ([1, 0, 0, 0], [0, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1])

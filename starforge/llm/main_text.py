@@ -6,7 +6,8 @@ running text has long, punctuated blocks, lists of links don't.  A path's ratio
 is smoothed over the paths of the same container, weighted by their text, so that
 short paragraphs and headings go with the text around them; all articles of a
 page are one container.  Lying in an article or the main element raises a ratio,
-links lower it.  Paths whose fused ratio is well below the page's best are dropped.
+links lower it, and the text around a list of links doesn't raise it.  Paths whose
+fused ratio is well below the page's best are dropped.
 
 Menus, footers and the like never count.  Names such as "sidebar" or "ad" and
 forms leave a part out only if its ratio is low as well, and never one that
@@ -41,6 +42,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Starting one of these ends an open element of the same kind in the same container.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 CONTAINERS = frozenset("html body div section article main ul ol dl table td th blockquote aside nav header footer form".split())
+# Containers whose parts are compared with one another; lists and quotations go with the text around them.
+SECTIONS = CONTAINERS - {"ul", "ol", "dl", "blockquote"}
 
 # Words in class, id and role of parts that are seldom main text.
 OTHER_PARTS = frozenset(
@@ -109,7 +112,7 @@ def page_blocks(source: str) -> tuple[list[Block], set[int]]:
     holders: set[int] = set()
     stack = [Open("", "", "", False, False, ())]
     pieces: list[str] = []
-    marked = linked = 0
+    marked = linked = lists = 0
     in_link = False
 
     def end_block() -> None:
@@ -133,7 +136,7 @@ def page_blocks(source: str) -> tuple[list[Block], set[int]]:
             pieces.append(" ")
             continue
         if tag == "a":
-            in_link = not token["end"]
+            in_link = not token["end"] and "href" in token["attributes"].lower()
         inline = tag in INLINE
         above = stack[-1]
         attributes = token["attributes"]
@@ -150,11 +153,13 @@ def page_blocks(source: str) -> tuple[list[Block], set[int]]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
             if depth:
                 del stack[depth:]
+                in_link = False
             continue
         if tag in ENDS_ITSELF:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k].tag == tag:
                     del stack[k:]
+                    in_link = False
                     break
                 if stack[k].tag in CONTAINERS:
                     break
@@ -166,32 +171,45 @@ def page_blocks(source: str) -> tuple[list[Block], set[int]]:
             named = (*named, marked)
         kind = CLASS.search(attributes)
         path = f"{above.path}/{tag}.{kind[1]}" if kind else f"{above.path}/{tag}"
+        if tag in ("ul", "ol"):
+            lists += 1  # a path of its own tells a list of links from other lists
+            path = f"{path}#{lists}"
         if tag in CONTENT:
             holders.update(named)
             container = "article" if "article" in (tag, above.container) else "main"
         else:
-            container = path if tag in CONTAINERS and not above.content else above.container
+            container = path if tag in SECTIONS and not above.content else above.container
         stack.append(Open(tag, path, container, above.content or tag in CONTENT, other, named))
     pieces.append(source[at:])
     end_block()
     return blocks, holders
 
 
-def path_ratios(blocks: list[Block]) -> dict[str, float]:
-    """The fused ratio of each path: mean length and punctuation of its blocks, less the share of links."""
+def path_ratios(blocks: list[Block]) -> tuple[dict[str, float], set[str]]:
+    """The fused ratio of each path, and the paths whose text is mostly links.
+
+    The ratio is the mean length and punctuation of the path's blocks, less the
+    share of links.  Headings are often links to their own page, so theirs don't count.
+    """
     length: dict[str, int] = defaultdict(int)
     marks: dict[str, int] = defaultdict(int)
     count: dict[str, int] = defaultdict(int)
     linked: dict[str, int] = defaultdict(int)
+    weight: dict[str, int] = {}
     for place, text, links in blocks:
         length[place.path] += len(text)
         marks[place.path] += len(PUNCTUATION.findall(text))
         count[place.path] += 1
         linked[place.path] += 0 if place.tag in HEADINGS else min(links, len(text))
-    return {
-        path: min(length[path] / n, FULL_LENGTH) * (1 + min(marks[path] / n, FULL_MARKS)) * (1 - linked[path] / length[path])
+        weight[place.path] = CONTENT_WEIGHT if place.content else 1
+    ratios = {
+        path: weight[path]
+        * min(length[path] / n, FULL_LENGTH)
+        * (1 + min(marks[path] / n, FULL_MARKS))
+        * (1 - linked[path] / length[path])
         for path, n in count.items()
     }
+    return ratios, {path for path in count if 2 * linked[path] > length[path]}
 
 
 def _text_weighted(parts: list[tuple[object, int, float]]) -> dict[object, float]:
@@ -208,7 +226,7 @@ def _without_named_parts(blocks: list[Block], holders: set[int]) -> list[Block]:
     """Leaves out the parts that have both a name like "sidebar" and a low ratio."""
     if not any(b.place.named for b in blocks):
         return blocks
-    ratio = path_ratios(blocks)
+    ratio, _ = path_ratios(blocks)
     parts = _text_weighted([(k, len(b.text), ratio[b.place.path]) for b in blocks for k in b.place.named if k not in holders])
     size: dict[int, int] = defaultdict(int)
     for b in blocks:
@@ -227,12 +245,18 @@ def main_text(source: str | None) -> str:
     """The page's main blocks, joined by spaces."""
     blocks, holders = page_blocks(source or "")
     blocks = _without_named_parts([b for b in blocks if not b.place.other], holders)
-    if any(b.place.content for b in blocks):
-        return " ".join(b.text for b in blocks if b.place.content)
-    ratio = path_ratios(blocks)
-    around = _text_weighted([(b.place.container, len(b.text), ratio[b.place.path]) for b in blocks])
+    ratio, of_links = path_ratios(blocks)
+    running = [b for b in blocks if b.place.path not in of_links]
+    parts = [(b.place.container, len(b.text), ratio[b.place.path]) for b in running]
+    # The main element holds the articles too.
+    parts += [("main", len(b.text), ratio[b.place.path]) for b in running if b.place.container == "article"]
+    around = _text_weighted(parts)
     least = KEPT_SHARE * max(around.values(), default=0)
-    return " ".join(b.text for b in blocks if max(ratio[b.place.path], around[b.place.container]) >= least)
+
+    def smoothed(place: Open) -> float:
+        return ratio[place.path] if place.path in of_links else max(ratio[place.path], around[place.container])
+
+    return " ".join(b.text for b in blocks if smoothed(b.place) >= least)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

@@ -95,6 +95,16 @@ def test_names_and_forms_around_the_page_keep_its_text(page):
     assert main_text.main_text(page.format(PARAGRAPH * 3)) == " ".join([text] * 3)
 
 
+def test_ratios_choose_the_text_with_and_without_articles():
+    text = re.sub("<.*?>", "", PARAGRAPH)
+    card = '<article class="card"><h3><a href="/x">Other news</a></h3><p>Read on.</p></article>'
+    assert main_text.main_text(f'<body><div class="text">{PARAGRAPH * 3}</div>{card * 3}</body>') == " ".join([text] * 3)
+    links = '<ul><li><a href="/a">First link</a></li><li><a href="/b">Second link</a></li></ul>'
+    page = f'<article><h1><a href="/">Plan</a></h1>{PARAGRAPH}<ul><li>one<li>two</ul>{links}</article>'
+    assert main_text.main_text(page) == f"Plan {text} one two"
+    assert main_text.main_text(f"<main><h1>Plan</h1><article>{PARAGRAPH}</article></main>") == f"Plan {text}"
+
+
 def test_clauses_count_words_by_their_use():
     symbol = toxicity.word_classes(toxicity.BUILT_IN)
     reported, negated, aimed, plain = ([1, 0, 0, 0], [0, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1])

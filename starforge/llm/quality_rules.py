@@ -7,12 +7,14 @@ documents that they reject is proven to be below ``false_rejection``; of those,
 the one that rejects most bad documents, less the good ones, is taken.  The proof
 is the exact binomial test, and the allowed error ``confidence_error`` is
 divided by the number of all tests made (Bonferroni), so that all chosen
-cut-offs hold together.  A language with too few labelled documents to prove a
-cut-off gets none, and its documents pass.
+cut-offs hold together.  Languages with too few labelled documents to prove a
+cut-off by themselves share one set of cut-offs, proven on all of them together.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +115,27 @@ def _tries(measures: DataFrame) -> DataFrame:
     return measures.select("lang", "quality", F.inline(F.array(*tries)))
 
 
+def _in_strata(counts: DataFrame, tests: int, false_rejection: float, confidence_error: float) -> DataFrame:
+    """``counts`` with ``stratum``, in which a language's cut-offs are proven, and
+    ``allowed``, the log of the error allowed to each proof.
+
+    A language whose good documents can't prove a cut-off, even if none is rejected,
+    is in the shared stratum, the empty array.  If all of these together are still too
+    few, the smallest other language joins them.  There are never more strata than languages.
+    """
+    languages = counts.groupBy("lang").agg(
+        F.max("good").alias("known"), F.collect_list(F.struct("measure", "cutoff", "good", "rejected", "caught")).alias("tries")
+    )
+    row = languages.agg(F.sort_array(F.collect_list(F.struct("known", "lang", "tries"))).alias("languages"))
+    allowed = F.log(F.lit(confidence_error) / (tests * F.greatest(F.size("languages"), F.lit(1))))
+    placed = row.select("languages", allowed.alias("allowed"), F.posexplode("languages").alias("at", "language"))
+    needed = F.col("allowed") / math.log1p(-false_rejection)
+    smaller = F.aggregate(F.slice("languages", F.lit(1), F.col("at")), F.lit(0).cast("bigint"), lambda n, x: n + x["known"])
+    shared = (F.col("language.known") < needed) | (smaller < needed)
+    stratum = F.when(shared, F.array().cast("array<string>")).otherwise(F.array("language.lang"))
+    return placed.select("allowed", stratum.alias("stratum"), "language.lang", F.inline("language.tries"))
+
+
 def proven_cutoffs(
     measures: DataFrame, labels: DataFrame, false_rejection: float = 0.01, confidence_error: float = 0.05
 ) -> DataFrame:
@@ -120,6 +143,8 @@ def proven_cutoffs(
     cut-off that is proven to reject at most a share ``false_rejection`` of the
     good documents (``quality`` 1 in ``labels``) that the base rules keep.
 
+    For languages with few labels the share is that of all of them together.
+    Languages without any label have no cut-off, as nothing is known of their texts.
     All proofs together are wrong with probability ``confidence_error`` at most.
     Measures for which every cut-off rejects more good than bad documents are
     left out.
@@ -131,16 +156,17 @@ def proven_cutoffs(
         F.count_if(F.expr("rejects and quality = 1")).alias("rejected"),
         F.count_if(F.expr("rejects and quality != 1")).alias("caught"),
     )
-    languages = counts.select("lang").distinct().agg(F.count("*").alias("languages"))
     tests = sum(len(c) for c in CUTOFFS.values())
-    allowed = F.log(F.lit(confidence_error) / (tests * F.greatest("languages", F.lit(1))))
+    together = _in_strata(counts, tests, false_rejection, confidence_error).groupBy("stratum", "allowed", "measure", "cutoff").agg(
+        *(F.sum(c).alias(c) for c in ("good", "rejected", "caught")), F.collect_list(F.struct("lang")).alias("members")
+    )
     possible = F.col("rejected") <= F.col("good") * false_rejection  # more can't pass; spares long sums
     return (
-        counts.where(possible & (F.col("caught") > F.col("rejected")))
-        .join(F.broadcast(languages))
-        .where(_log_binomial_tail(F.col("rejected"), F.col("good"), false_rejection) <= allowed)
-        .groupBy("lang", "measure")
-        .agg(F.max(F.struct(F.col("caught") - F.col("rejected"), "cutoff"))["cutoff"].alias("cutoff"))
+        together.where(possible & (F.col("caught") > F.col("rejected")))
+        .where(_log_binomial_tail(F.col("rejected"), F.col("good"), false_rejection) <= F.col("allowed"))
+        .groupBy("stratum", "measure")
+        .agg(F.max(F.struct(F.col("caught") - F.col("rejected"), "cutoff"))["cutoff"].alias("cutoff"), F.first("members").alias("members"))
+        .select(F.inline("members"), "measure", "cutoff")
     )
 
 
@@ -170,7 +196,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document with its counts, ``base_failed`` and ``kept``.
 
     Null, empty and blank texts have no words and fail the base rules.  A null
-    language is a stratum of its own.  Without labels no cut-off can be proven
+    language counts as a language of its own.  Without labels no cut-off can be proven
     and the base rules alone decide.
     """
     return judged(stored(text_measures(docs), "text-measures"), labels)

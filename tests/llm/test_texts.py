@@ -51,6 +51,15 @@ def test_rules_reject_junk_and_keep_good_texts(spark):
     assert quality_rules.quality_verdicts(df.limit(0), df.select("doc_id", "quality")).count() == 0
 
 
+def test_languages_with_few_labels_share_cutoffs(spark):
+    rng = random.Random(3)
+    langs = ["de", "fr", "es", None]
+    rows = [(k, " ".join("".join(rng.choices("abcdefgh", k=5)) + ("***" if k % 5 == 0 else "") for _ in range(60)), langs[k // 5 % 4], int(k % 5 > 0)) for k in range(1600)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, quality int")
+    verdicts = quality_rules.quality_verdicts(df.drop("quality"), df.select("doc_id", "quality")).collect()
+    assert len(verdicts) == len(rows) and all(r.kept == (r.doc_id % 5 > 0) for r in verdicts)
+
+
 def test_licences_by_ordered_sentences(spark):
     bsd = " ".join(license_scan.SENTENCES[k] + "." for k in ("bsd-source", "bsd-binary"))
     grant = license_scan.SENTENCES["bsd-redistribute"]

@@ -1,10 +1,11 @@
 """Removal of passages that repeat across documents, by three-line windows.
 
-Every run of three consecutive lines with a word is hashed.  Of each window
+Every run of three consecutive lines with a word is hashed; a text with only one
+or two such lines is a window as a whole.  Of each window
 that occurs more than once anywhere, the first occurrence (smallest doc_id,
 then position) stays and the later ones go: the lines that they cover are
 merged, so that overlapping windows remove a longer passage as a whole.
-Single common lines, such as a heading, are left alone.
+Single common lines within a longer text, such as a heading, are left alone.
 """
 
 from __future__ import annotations
@@ -32,19 +33,21 @@ def _numbered_lines(text: Column) -> Column:
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, position, window) for each three consecutive lines with a word.
+    """(doc_id, position, window) for each three consecutive lines with a word,
+    and for the whole of a text with fewer.
 
     ``position`` is the number, from 0, of the window's first line among the
     document's lines with a word; ``window`` and ``check`` together identify its text.
     """
-    lines = docs.select("doc_id", _numbered_lines(F.col("text")).alias("lines")).where(F.size("lines") >= WINDOW)
+    lines = docs.select("doc_id", _numbered_lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
     hashes = lines.select("doc_id", F.transform("lines", lambda line: line["hash"]).alias("hashes"))
 
     def window(first: Column, at: Column) -> Column:
+        # Hashes skip the nulls past the end of a short text.
         lines = [first, *(F.get("hashes", at + k) for k in range(1, WINDOW))]
         return F.struct(F.xxhash64(*lines).alias("window"), F.hash(*lines).alias("check"))
 
-    starts = F.slice("hashes", F.lit(1), F.size("hashes") - (WINDOW - 1))
+    starts = F.slice("hashes", F.lit(1), F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(1)))
     return hashes.select("doc_id", F.posexplode(F.transform(starts, window)).alias("position", "hashed")).select(
         "doc_id", "position", "hashed.window", "hashed.check"
     )
@@ -52,7 +55,8 @@ def line_windows(docs: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, covered) for documents with a later occurrence of a window;
-    ``covered`` holds the places, among the lines with a word, to remove."""
+    ``covered`` holds the places, among the lines with a word, to remove.  For a
+    text shorter than a window they reach past its end."""
     windows = stored(line_windows(docs), "line-windows")
     first = (
         windows.groupBy("window", "check")
@@ -70,9 +74,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` freed of later occurrences, and ``removed_lines``.
 
-    Every document is returned.  A null text stays null; texts with fewer than
-    three lines with a word are never changed; a document whose every line
-    occurs earlier ends with an empty text.  Lines without a word stay unless
+    Every document is returned.  A null text stays null; a text with one or two
+    lines with a word goes only if an earlier text has just the same; a document
+    whose every line occurs earlier ends with an empty text.  Lines without a word stay unless
     nothing else does.  Other columns are kept as they are.
     """
     removed = repeated_lines(docs).withColumnRenamed("doc_id", "_document")
@@ -83,6 +87,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone)
     return (
         joined.withColumn("_places", F.when(changed, places))
+        .withColumn("covered", F.filter("covered", lambda place: place < F.size("_places")))
         .withColumn("_lines", F.when(changed, F.split("text", "\n")))
         .withColumn("_kept", F.when(changed, kept))
         .withColumn("removed_lines", F.when(changed, F.size("covered")).otherwise(0).cast("bigint"))

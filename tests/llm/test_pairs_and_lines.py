@@ -59,6 +59,13 @@ def test_crowded_shards_are_cut_without_losing_links(spark):
     assert smallest_reachable(links).count() == len(values) - 1
 
 
+def test_later_copies_of_short_texts_go(spark):
+    rows = [(1, "one line"), (2, " one line\n"), (3, "one line\n\ntwo"), (4, "one line\ntwo"), (5, "two"), (6, "one line\ntwo\nthree"), (7, "\n")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {k: (text, 0) for k, text in rows} | {2: ("", 1), 4: ("", 2)}
+
+
 def test_later_copies_of_three_lines_go(spark):
     rows = [
         (1, "a\nb\nc\nd\nx"), (2, "new\na\n b \nc\nd\nend"), (3, "a\nb"), (4, "a\n\nb\nc\nd\nx"), (5, None), (6, ""), (7, "p\nq\nr\np\nq\nr"),

@@ -36,9 +36,56 @@ SENTENCES = {
     "cc-by-notice": "Licensed under CC BY 4.0",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0",
     "cc0-notice": "This work is dedicated to the public domain under CC0 1.0",
+    "asf-header": 'The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',
+    "asf-header-wrapped": "The ASF licenses this file to you under the Apache License, Version 2.0 (the",
+    "apache-date": "Version 2.0, January 2004",
+    "apache-title": "Apache License",
+    "gpl2-redistribute": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "gpl2-only-redistribute": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+    "gpl2-notice": "This work is licensed under the GNU General Public License, version 2",
+    "lgpl2-library": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "lgpl2-program": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "lgpl21-library": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl21-program": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-library": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    "lgpl3-program": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    "agpl3-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "gpl-title": "GNU GENERAL PUBLIC LICENSE",
+    "lgpl-title": "GNU LESSER GENERAL PUBLIC LICENSE",
+    "lgpl2-title": "GNU LIBRARY GENERAL PUBLIC LICENSE",
+    "agpl-title": "GNU AFFERO GENERAL PUBLIC LICENSE",
+    "gnu-1991": "Version 2, June 1991",
+    "gnu-1999": "Version 2.1, February 1999",
+    "gnu-june-2007": "Version 3, 29 June 2007",
+    "gnu-november-2007": "Version 3, 19 November 2007",
+    "mpl2-title": "Mozilla Public License Version 2.0",
+    "mpl2-header": "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/",
+    "mpl2-header-http": "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/",
+    "mpl2-copy": "You can obtain one at https://mozilla.org/MPL/2.0/",
+    "mpl2-copy-http": "You can obtain one at http://mozilla.org/MPL/2.0/",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0",
+    "boost-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "epl2-title": "Eclipse Public License - v 2.0",
+    "cc-by-long": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "cc-by-sa-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nc-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     "reserved": "All rights reserved",
 }
 
+# Licences named by their identifier in a line of their own.
+SPDX = (
+    "0BSD AFL-3.0 AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0"
+    " CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-or-later ISC"
+    " LGPL-2.0-only LGPL-2.0-or-later LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later MIT-0"
+    " MPL-1.1 MPL-2.0 MS-PL OFL-1.1 PostgreSQL Python-2.0 Unlicense WTFPL Zlib"
+).split()
+SENTENCES |= {f"spdx-{name}": f"SPDX-License-Identifier: {name}" for name in SPDX}
+
 # Rules: the licence and the sentences that show it, in their order.
 RULES = [
     ("Apache-2.0", ["apache-notice-long", "apache-copy"]),
@@ -61,16 +108,55 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC0-1.0", ["cc0-notice"]),
+    ("Apache-2.0", ["asf-header"]),
+    ("Apache-2.0", ["asf-header-wrapped"]),
+    ("Apache-2.0", ["apache-title", "apache-date"]),
+    ("GPL-2.0-or-later", ["gpl2-redistribute"]),
+    ("GPL-2.0-only", ["gpl2-only-redistribute"]),
+    ("GPL-2.0-only", ["gpl2-notice"]),
+    ("LGPL-2.0-or-later", ["lgpl2-library"]),
+    ("LGPL-2.0-or-later", ["lgpl2-program"]),
+    ("LGPL-2.1-or-later", ["lgpl21-library"]),
+    ("LGPL-2.1-or-later", ["lgpl21-program"]),
+    ("LGPL-3.0-or-later", ["lgpl3-library"]),
+    ("LGPL-3.0-or-later", ["lgpl3-program"]),
+    ("AGPL-3.0-or-later", ["agpl3-redistribute"]),
+    ("GPL-2.0-only", ["gpl-title", "gnu-1991"]),
+    ("GPL-3.0-only", ["gpl-title", "gnu-june-2007"]),
+    ("LGPL-2.0-only", ["lgpl2-title", "gnu-1991"]),
+    ("LGPL-2.1-only", ["lgpl-title", "gnu-1999"]),
+    ("LGPL-3.0-only", ["lgpl-title", "gnu-june-2007"]),
+    ("AGPL-3.0-only", ["agpl-title", "gnu-november-2007"]),
+    ("MPL-2.0", ["mpl2-title"]),
+    ("MPL-2.0", ["mpl2-header"]),
+    ("MPL-2.0", ["mpl2-header-http"]),
+    ("MPL-2.0", ["mpl2-copy"]),
+    ("MPL-2.0", ["mpl2-copy-http"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-notice"]),
+    ("BSL-1.0", ["boost-title"]),
+    ("EPL-2.0", ["epl2-title"]),
+    ("CC-BY-4.0", ["cc-by-long"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-long"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-long"]),
     ("all-rights-reserved", ["reserved"]),
 ]
+# The GNU identifiers without an ending are the older form of those with "only".
+RULES += [(f"{name}-only" if name[-4:] in ("-2.0", "-2.1", "-3.0") and "GPL" in name else name, [f"spdx-{name}"]) for name in SPDX]
 
 # A line break that a comment or paragraph of a licence text was wrapped at.
-_WRAP = r"\r?\n[ \t]*(?:#+|//+|\*+|--|;+)?[ \t]*(?=[a-z(])"
+_WRAP = r"\r?\n[ \t]*(?:#+|//+|\*+|--|;+)?[ \t]*(?=[a-z(]|License (?:as published|for more))"
+_SPDX_LINE = r"(SPDX-License-Identifier:[^\r\n]*)"
 _SENTENCE_END = r"[.!?][\x22')\]]*\s+|\n+"
 
 
 def normalised(sentence: Column) -> Column:
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    later = F.regexp_replace(F.lower(sentence), r"(gpl-\d\.\d)\+", "$1-or-later")
+    return F.btrim(F.regexp_replace(later, r"[^\p{L}\p{N}]+", " "))
 
 
 def licence_sentences(docs: DataFrame) -> DataFrame:
@@ -78,7 +164,8 @@ def licence_sentences(docs: DataFrame) -> DataFrame:
     table = F.array(*(F.struct(F.lit(name).alias("sentence"), F.lit(words).alias("words")) for name, words in SENTENCES.items()))
     known = docs.sparkSession.range(1).select(F.inline(table)).select("sentence", normalised(F.col("words")).alias("normal"))
     longest = max(map(len, SENTENCES.values())) + 100
-    sentences = docs.select("doc_id", F.posexplode(F.split(F.regexp_replace("text", _WRAP, " "), _SENTENCE_END)).alias("at", "words"))
+    apart = F.regexp_replace("text", _SPDX_LINE, "$1\n\n")  # code in the next line isn't part of it
+    sentences = docs.select("doc_id", F.posexplode(F.split(F.regexp_replace(apart, _WRAP, " "), _SENTENCE_END)).alias("at", "words"))
     near = sentences.where(F.length("words").between(min(map(len, SENTENCES.values())) - 10, longest))
     return near.select("doc_id", "at", normalised(F.col("words")).alias("normal")).join(F.broadcast(known), "normal").drop("normal")
 

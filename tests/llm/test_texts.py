@@ -74,6 +74,29 @@ def test_licences_by_ordered_sentences(spark):
     assert got == {1: ["Apache-2.0"], 2: ["BSD-2-Clause"], 3: ["BSD-3-Clause"], 4: [], 8: ["all-rights-reserved", "MIT"]}
 
 
+def test_headers_of_common_licences(spark):
+    gnu = "you can redistribute it and/or\n * modify it under the terms of the GNU "
+    later = "as published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version.\n"
+    texts = {
+        " * This program is free software; " + gnu + "General Public License\n * " + later.format(2): "GPL-2.0-or-later",
+        " * This library is free software; " + gnu + "Lesser General Public\n * License " + later.format(2.1): "LGPL-2.1-or-later",
+        "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n": "AGPL-3.0-only",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not"
+        " distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */": "MPL-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that"
+        " the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "# The ASF licenses this file to You under the Apache License, Version 2.0\n# (the \"License\"); you may not use this file except in"
+        " compliance with\n# the License.  You may obtain": "Apache-2.0",
+        "# SPDX-License-Identifier: GPL-3.0-or-later\nimport os": "GPL-3.0-or-later",
+        "// SPDX-License-Identifier: GPL-2.0+\n": "GPL-2.0-or-later",
+        "/* SPDX-License-Identifier: BSD-3-Clause */": "BSD-3-Clause",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.licences for r in license_scan.licences(docs).collect()}
+    assert got == {k: [licence] for k, licence in enumerate(texts.values())}
+
+
 def test_main_text_leaves_out_other_parts(spark):
     page = (
         '<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a href="/">Home</a></nav>'

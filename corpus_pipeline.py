@@ -27,14 +27,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take repeated passages out of the texts, and documents that were nothing else."""
-    cleaned = without_repeated_lines(docs).where("removed_lines = 0 or text != ''")
+    cleaned = without_repeated_lines(docs, keep_emptied=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    """Keep the document with the smallest id of each group of near duplicates, and
+    one of them where several rows have that id."""
+    versioned = docs.withColumn("version", F.xxhash64("text"))
+    groups = near_duplicate_groups(versioned, carry=("version",))
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.min("version").alias("version"))
+    kept = versioned.join(first, ["doc_id", "version"], "left_semi")
+    return kept.dropDuplicates(["doc_id", "version"]).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Alternates two steps until nothing changes: every node's larger neighbours are
 linked to its smallest neighbour, then its smaller neighbours are.  Each step
-is a grouped minimum and a join, so a node with very many links is folded
-before the shuffle and never gathered in one task.  The links end as stars
+is a grouped minimum, folded before the shuffle, and a join that leaves the links of
+nodes with very many of them where they are.  The links end as stars
 around each component's smallest node.
 """
 
@@ -12,14 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.tables import stored
+from starforge.llm.tables import joined_by_unique, stored
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` with the smallest ``low`` of each ``high``."""
+    smallest = links.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("found"))
+    return joined_by_unique(links, stored(smallest, "smallest-links"), ["high"], "found")
 
 
 def _link_larger(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    smallest = both.groupBy("high").agg(F.min("low").alias("least"))
     return (
-        both.join(smallest, "high")
+        _with_least(both)
         .where("low > high")
         .select(F.col("low").alias("high"), F.least("high", "least").alias("low"))
         .distinct()
@@ -27,9 +32,9 @@ def _link_larger(links: DataFrame) -> DataFrame:
 
 
 def _link_smaller(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(smallest, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    return moved.unionByName(smallest.select("high", F.col("least").alias("low"))).distinct()
+    linked = _with_least(links)
+    moved = linked.where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.unionByName(linked.select("high", F.col("least").alias("low"))).distinct()
 
 
 def _digest(links: DataFrame) -> tuple:

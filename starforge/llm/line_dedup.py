@@ -10,37 +10,51 @@ Single common lines within a longer text, such as a heading, are left alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.tables import read_table, stored
+from starforge.llm.tables import WORD, joined_by_unique, read_table, stored
 
 WINDOW = 3
 # What is compared of a line: its text without surrounding white space.
 _EDGES = r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$"
 
 
-def _numbered_lines(text: Column) -> Column:
-    """(number, hash) of each line with a word; the number is its place among all lines."""
-    lines = F.transform(
-        F.split(text, "\n"),
-        lambda line, k: F.struct(k.alias("number"), F.regexp_replace(line, _EDGES, "").alias("words")),
-    )
-    return F.transform(
-        F.filter(lines, lambda line: line["words"] != ""),
-        lambda line: F.struct(line["number"].alias("number"), F.xxhash64(line["words"]).alias("hash")),
-    )
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _line_hashes(text: Column) -> Column:
+    """A hash of each line with a word."""
+    words = F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, _EDGES, ""))
+    return F.transform(F.filter(words, lambda line: line != ""), lambda line: F.xxhash64(line))
+
+
+def _without_lines(text: Column, covered: Column) -> Column:
+    """``text`` without those lines whose places among the lines with a word are ``covered``."""
+
+    def kept(lines: Column) -> Column:
+        worded = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda k: F.get(lines, k).rlike(WORD))
+        gone = _let(worded, lambda places: F.transform(covered, lambda place: F.get(places, place)))
+        rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(rest, lambda k: F.get(lines, k)), "\n")
+
+    return _let(F.split(text, "\n"), kept)
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, position, window) for each three consecutive lines with a word,
-    and for the whole of a text with fewer.
+    """(doc_id, version, lines, position, window, check) for each three consecutive
+    lines with a word, and for the whole of a text with fewer.
 
-    ``position`` is the number, from 0, of the window's first line among the
-    document's lines with a word; ``window`` and ``check`` together identify its text.
+    ``version`` is a hash of the text, which tells apart texts under one doc_id, and
+    ``lines`` the text's number of lines with a word.  ``position`` is the place, from 0,
+    of the window's first line among them; ``window`` and ``check`` together identify
+    the window's text.
     """
-    lines = docs.select("doc_id", _numbered_lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
-    hashes = lines.select("doc_id", F.transform("lines", lambda line: line["hash"]).alias("hashes"))
+    hashes = docs.select("doc_id", F.xxhash64("text").alias("version"), _line_hashes(F.col("text")).alias("hashes"))
 
     def window(first: Column, at: Column) -> Column:
         # Hashes skip the nulls past the end of a short text.
@@ -48,57 +62,53 @@ def line_windows(docs: DataFrame) -> DataFrame:
         return F.struct(F.xxhash64(*lines).alias("window"), F.hash(*lines).alias("check"))
 
     starts = F.slice("hashes", F.lit(1), F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(1)))
-    return hashes.select("doc_id", F.posexplode(F.transform(starts, window)).alias("position", "hashed")).select(
-        "doc_id", "position", "hashed.window", "hashed.check"
+    placed = F.posexplode(F.transform(starts, window)).alias("position", "hashed")
+    return hashes.where(F.size("hashes") > 0).select("doc_id", "version", F.size("hashes").alias("lines"), placed).select(
+        "doc_id", "version", "lines", "position", "hashed.window", "hashed.check"
     )
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, covered) for documents with a later occurrence of a window;
-    ``covered`` holds the places, among the lines with a word, to remove.  For a
-    text shorter than a window they reach past its end."""
+    """(doc_id, version, covered, emptied) for texts with a later occurrence of a
+    window; ``covered`` holds the places, among the lines with a word, to remove, and
+    ``emptied`` says whether these are all of them."""
     windows = stored(line_windows(docs), "line-windows")
-    first = (
-        windows.groupBy("window", "check")
-        .agg(F.min(F.struct("doc_id", "position")).alias("first"), F.count("*").alias("found"))
-        .where("found > 1")
-    )
-    later = windows.join(first, ["window", "check"]).where(F.struct("doc_id", "position") > F.col("first"))
-    return later.groupBy("doc_id").agg(
+    place = F.struct("doc_id", "version", "position")
+    first = windows.groupBy("window", "check").agg(F.min(place).alias("first"), F.count("*").alias("found")).where("found > 1")
+    later = joined_by_unique(windows, stored(first, "repeated-windows"), ["window", "check"], "found").where(place > F.col("first"))
+    removed = later.groupBy("doc_id", "version").agg(
+        F.first("lines").alias("lines"),
         F.array_distinct(
             F.flatten(F.transform(F.collect_list("position"), lambda p: F.sequence(p, p + (WINDOW - 1))))
-        ).alias("covered")
+        ).alias("places"),
     )
+    covered = removed.select("doc_id", "version", "lines", F.filter("places", lambda p: p < F.col("lines")).alias("covered"))
+    return covered.select("doc_id", "version", "covered", (F.size("covered") == F.col("lines")).alias("emptied"))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
     """``docs`` with ``text`` freed of later occurrences, and ``removed_lines``.
 
-    Every document is returned.  A null text stays null; a text with one or two
+    A null text stays null; a text with one or two
     lines with a word goes only if an earlier text has just the same; a document
-    whose every line occurs earlier ends with an empty text.  Lines without a word stay unless
-    nothing else does.  Other columns are kept as they are.
+    whose every line occurs earlier ends with an empty text or, without
+    ``keep_emptied``, is left out.  Lines without a word stay unless nothing else does.
+    Different texts under one doc_id are compared like any others; rows equal in
+    both count as one document and keep the same lines.  Other columns are kept as they are, but
+    one named removed_lines is replaced.
     """
-    removed = repeated_lines(docs).withColumnRenamed("doc_id", "_document")
-    joined = docs.join(removed, F.col("doc_id") == F.col("_document"), "left")
-    changed = F.col("covered").isNotNull()
-    places = F.transform(_numbered_lines(F.col("text")), lambda line: line["number"])
-    gone = F.transform("covered", lambda place: F.get("_places", place))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), gone)
-    return (
-        joined.withColumn("_places", F.when(changed, places))
-        .withColumn("covered", F.filter("covered", lambda place: place < F.size("_places")))
-        .withColumn("_lines", F.when(changed, F.split("text", "\n")))
-        .withColumn("_kept", F.when(changed, kept))
-        .withColumn("removed_lines", F.when(changed, F.size("covered")).otherwise(0).cast("bigint"))
-        .withColumn(
-            "text",
-            F.when(~changed, F.col("text"))
-            .when(F.size("covered") == F.size("_places"), "")
-            .otherwise(F.array_join(F.transform("_kept", lambda k: F.get("_lines", k)), "\n")),
-        )
-        .drop("_document", "covered", "_places", "_lines", "_kept")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_version"))
+    removed = repeated_lines(docs)
+    joined = rows.join(removed, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_version") == F.col("version")), "left")
+    if not keep_emptied:
+        joined = joined.where("emptied is null or not emptied")
+    text = (
+        F.when(F.col("covered").isNull(), F.col("row.text"))
+        .when(F.col("emptied"), "")
+        .otherwise(_without_lines(F.col("row.text"), F.col("covered")))
     )
+    columns = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "removed_lines"]
+    return joined.select(*columns, F.coalesce(F.size("covered"), F.lit(0)).cast("bigint").alias("removed_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.components import smallest_reachable
-from starforge.llm.tables import read_table, stored
+from starforge.llm.tables import joined_by_unique, read_table, stored
 from starforge.session import ship_code
 
 SEED = 42
@@ -51,8 +51,8 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(majority, bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint as bigint) for every document."""
+def with_fingerprints(docs: DataFrame, shingle_words: int = 3, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fingerprint as bigint) and the columns in ``carry`` for every document."""
     ship_code(sys.modules[__name__])
 
     @F.pandas_udf("bigint")
@@ -60,7 +60,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         found = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
         return pd.Series(found.view(np.int64))
 
-    return docs.select("doc_id", simhash(F.col("text").cast("binary")).alias("fingerprint"))
+    return docs.select("doc_id", simhash(F.col("text").cast("binary")).alias("fingerprint"), *carry)
 
 
 def agreeing_masks(free_bits: int, radius: int) -> list[int]:
@@ -179,7 +179,7 @@ def near_links(distinct: DataFrame, radius: int, shard_limit: int = 4096) -> Dat
     return members.repartition("mask", "shared").sortWithinPartitions("mask", "shared").mapInPandas(link, "high bigint, low bigint")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2, carry: tuple[str, ...] = ()) -> DataFrame:
     """Group documents whose fingerprints link, directly or through others.
 
     Returns doc_id, fingerprint (16 hexadecimal digits) and component_id, the
@@ -187,16 +187,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     zero and so form one group, with any text whose fingerprint is within the
     radius of zero.  Texts shorter than a shingle count as one shingle.  Rows
     that repeat a doc_id are returned as often as they occur.  An empty table
-    gives an empty result; other columns of ``docs`` are ignored.
+    gives an empty result; of the other columns of ``docs`` those in ``carry`` follow.
     """
-    prints = stored(with_fingerprints(docs, shingle_words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    prints = stored(with_fingerprints(docs, shingle_words, carry), "fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("found")), "distinct-fingerprints")
     smallest = smallest_reachable(near_links(distinct, radius))
     groups = distinct.join(smallest, F.col("first_id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("smallest", "first_id").alias("component_id")
+        F.col("fingerprint").alias("bits"), F.coalesce("smallest", "first_id").alias("component_id"), "found"
     )
-    return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    marked = prints.select("doc_id", F.col("fingerprint").alias("bits"), *carry)
+    return joined_by_unique(marked, stored(groups, "fingerprint-groups"), ["bits"], "found").select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", *carry
     )
 
 

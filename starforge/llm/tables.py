@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.session import new_run_dir
 
@@ -10,6 +11,9 @@ from starforge.session import new_run_dir
 # tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A key that more than one in so many rows has is common; there are never more common keys than this.
+COMMON_KEYS = 1000
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
@@ -26,3 +30,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``{tables_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def joined_by_unique(rows: DataFrame, unique: DataFrame, on: list[str], found: str) -> DataFrame:
+    """Inner join of ``rows`` to ``unique``, which has one row per key.
+
+    Column ``found`` of ``unique`` counts the rows that have the key.  Common keys
+    are broadcast, so that their rows stay where they are; there are at most
+    COMMON_KEYS of them, whatever the size of the tables.  Only the other keys are
+    shuffled.  Both tables are read more than once, so pass stored ones.
+    """
+    total = unique.agg(F.sum(found)).first()[0] or 0
+    is_common = F.col(found) * COMMON_KEYS > total
+    common = F.broadcast(unique.where(is_common))
+    others = rows.join(common.select(on), on, "left_anti").join(unique.where(~is_common), on)
+    return rows.join(common, on).unionByName(others)

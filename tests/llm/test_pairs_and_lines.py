@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starforge.llm import line_dedup, mixing, simhash, top_inner_products
 
 DOCUMENTS = "doc_id bigint, text string, source string, fingerprint string, start int"
@@ -79,6 +81,37 @@ def test_later_copies_of_three_lines_go(spark):
     assert line_dedup.without_repeated_lines(docs).columns == docs.columns + ["removed_lines"]
 
 
+def test_texts_under_one_id_are_compared_apart(spark):
+    rows = [(1, "a\nb\nc"), (1, "p\nq\nr"), (2, "a\nb\nc\nd"), (2, "a\nb\nc\nd"), (3, "p\nq\nr\ns"), (4, "u\nv\nw"), (4, "u\nv\nw")]
+    docs = spark.createDataFrame([(k, t, 7, True) for k, t in rows], "doc_id bigint, text string, covered int, emptied boolean")
+    got = line_dedup.without_repeated_lines(docs)
+    assert got.columns == [*docs.columns, "removed_lines"] and got.where("covered = 7 and emptied").count() == len(rows)
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == [
+        (1, "a\nb\nc"), (1, "p\nq\nr"), (2, "d"), (2, "d"), (3, "s"), (4, "u\nv\nw"), (4, "u\nv\nw"),
+    ]
+    assert line_dedup.without_repeated_lines(docs.union(docs.selectExpr("9", "'p\nq\nr'", "7", "true")), keep_emptied=False).where("doc_id = 9").count() == 0
+
+
+def test_time_grows_with_lines_not_with_their_square(spark):
+    def seconds(lines: int) -> float:
+        text = "\n".join(f"line {k}" for k in range(lines))
+        docs = spark.createDataFrame([(k, text + f"\nown {k}") for k in range(4)], "doc_id bigint, text string")
+        began = time.monotonic()
+        assert corpus_pipeline.drop_repeated_lines(spark, docs.selectExpr("*", "'en' lang", "'s' source", "0L n_chars"), "").count() == 4
+        return time.monotonic() - began
+
+    seconds(100)
+    assert seconds(32_000) < 4 * seconds(4000) + 20  # 64 times as long if every line meant a look at all
+
+
+def test_pipeline_keeps_one_row_of_a_group(spark):
+    text = " ".join(f"w{k}" for k in range(50))
+    rows = [(1, text), (1, text), (2, text), (3, "something else"), (3, text)]
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, text), (3, "something else")]
+
+
 def test_targets_share_all_words_below_three_times_the_size():
     assert mixing.target_sizes([100, 100, 100], [5, 2, 1]) == [187.5, 75.0, 37.5]
     targets = mixing.target_sizes([10, 1000, 0, 500], [5, 2, 9, 1])

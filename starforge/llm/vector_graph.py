@@ -33,6 +33,8 @@ CLUSTER_ROWS = 2048
 SLICE_ROWS = 4096
 # Neighbours kept of so many nearest and distant candidates, and how much nearer a neighbour must be to drop another.
 DEGREE, NEAREST, DISTANT, SLACK = 24, 48, 16, 1.2
+# Links that lead back to a vector at most.
+BACKWARD = 12
 # Best nodes kept during a walk; queries walking together; those of them that are audited.
 BEAM, TOGETHER, AUDITED = 16, 512, 8
 
@@ -96,7 +98,14 @@ def pruned_neighbours(points: np.ndarray) -> list[np.ndarray]:
             left &= SLACK**2 * between > 2 - 2 * score
             left[row, pick] = False
         lists += [k[k >= 0] for k in kept]
-    return lists
+    # Links also lead back, so that every point can be reached; the nearest ones do, where they are many.
+    tails, heads = np.repeat(np.arange(n), [len(k) for k in lists]), np.concatenate(lists)
+    order = np.lexsort((-np.einsum("pd,pd->p", points[tails], points[heads]), heads))
+    tails, heads = tails[order], heads[order]
+    first = np.searchsorted(heads, np.arange(n))
+    back = np.arange(len(heads)) - first[heads] < BACKWARD
+    ends = np.searchsorted(heads[back], np.arange(1, n))
+    return [np.union1d(near, more) for near, more in zip(lists, np.split(tails[back], ends))]
 
 
 def walk(points: np.ndarray, lists: np.ndarray, starts: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -202,7 +211,7 @@ def search(asked: pd.DataFrame, graph: pd.DataFrame, least: float) -> pd.DataFra
             counts = (own[q] != nodes[at]) & ((earlier_query[q] < 0) | (earlier_query[q] != earlier_node[at]))
             np.add.at(links, q[counts], copies[at[counts]])
             root = joined(root, own[q], nodes[at])
-    rows = pd.DataFrame({"vec": ids[own], "links": links, "low": ids[root[own]], "walked": walked, "true": true})
+    rows = pd.DataFrame({"vec": ids[own], "links": links, "low": ids[root[own]], "walked": walked, "audited": true})
     others = np.setdiff1d(np.flatnonzero(root != np.arange(len(ids))), own)
     return pd.concat([rows, pd.DataFrame({"vec": ids[others], "low": ids[root[others]]})]).fillna(0).astype("int64")
 
@@ -249,7 +258,7 @@ def vector_links(distinct: DataFrame, least: float, region_rows: int = REGION_RO
     graph = graph.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)))
     asked = members.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     return asked.groupBy(*REGION, "slice").cogroup(graph.groupBy(*REGION, "slice")).applyInPandas(
-        lambda a, g: search(a, g, least), "vec bigint, links bigint, low bigint, walked bigint, true bigint"
+        lambda a, g: search(a, g, least), "vec bigint, links bigint, low bigint, walked bigint, audited bigint"
     )
 
 

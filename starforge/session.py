@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,6 +40,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/starforge/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back, so that several
+    uses of it don't repeat the work behind it."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so plain Python I/O can use a local path."""
     if path.startswith("file://"):

@@ -28,6 +28,16 @@ from starforge.streaming.files import exists
 # Staging writes of one load that may run as concurrent Spark jobs.
 PARALLEL_WRITES = 8
 
+def folders_of(snapshot: str) -> list[str]:
+    """The folders that hold a snapshot's rows.
+
+    A snapshot is one folder, or after additions several beside each other, written
+    as ``parent/{first,second}``, which Spark reads as one path.
+    """
+    parent, several, names = snapshot.partition("/{")
+    return [f"{parent}/{n}" for n in names.rstrip("}").split(",")] if several else [snapshot]
+
+
 LOADS_SCHEMA = "table_name string, path string, loaded_at timestamp"
 
 
@@ -56,7 +66,7 @@ class Warehouse:
 
     def stage(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as a new snapshot of ``table``; the table is untouched."""
-        path = f"{self.location}/{table}/snapshot-{uuid.uuid4().hex}"
+        path = f"{self.location}/{table}/snapshot-{uuid.uuid4().hex[:16]}"
         self._written.add(path)
         df.write.parquet(path)
         return path
@@ -101,6 +111,27 @@ class Warehouse:
         self._switch_all(paths, record=True)
         return paths
 
+    def add(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Add rows to several tables without rewriting what they hold.
+
+        Only the new rows are written, to folders of their own; then each table is
+        switched to its former folders and the new one.  As with ``publish``, a failure
+        leaves every table as it was, and earlier loads can be rolled back to.  A table
+        that doesn't exist yet is created.  After some hundred additions, publish a
+        table's own rows again to bring them back into one folder.
+        """
+        names = list(tables)
+        before = {n: folders_of(self.current_snapshot(n)) if self.exists(n) else [] for n in names}
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(names)))) as pool:
+            added = dict(zip(names, pool.map(lambda n: self.stage(n, tables[n]), names)))
+        paths = {}
+        for name in names:
+            parts = [*before[name], added[name]]
+            parent = added[name].rsplit("/", 1)[0]
+            paths[name] = f"{parent}/{{{','.join(p.rsplit('/', 1)[1] for p in parts)}}}" if len(parts) > 1 else parts[0]
+        self._switch_all(paths, record=True)
+        return paths
+
     def create_tables(self, schemas: Mapping[str, StructType]) -> None:
         """Create empty, typed tables for those that do not exist yet."""
         missing = {n: s for n, s in schemas.items() if not self.exists(n)}
@@ -149,22 +180,25 @@ class Warehouse:
         """
         loads = self.loads().collect()
         current = {n: self.current_snapshot(n) for n in {r.table_name for r in loads} if self.exists(n)}
-        kept = {r.path for r in loads if exists(self.spark, r.path)}
+        folders = {f for r in loads for f in folders_of(r.path)}
+        found = {f for f in folders if exists(self.spark, f)}
+        kept = {r.path for r in loads if found.issuperset(folders_of(r.path))}
         listed = self.spark.createDataFrame(
             [(r.table_name, r.load_number, r.loaded_at, r.path, r.path in kept, current.get(r.table_name) == r.path) for r in loads],
             "table_name string, load_number bigint, loaded_at timestamp, path string, kept boolean, is_current boolean",
-        ).withColumn("snapshot", F.substring_index("path", "/", -1))
+        )
         if not kept:
-            return listed.select("*", F.lit(None).cast("bigint").alias("row_count")).drop("snapshot")
-        files = self.spark.read.schema(StructType([])).parquet(*sorted(kept))
-        counts = files.groupBy(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("snapshot")).agg(F.count("*").alias("found"))
-        row_count = F.when(F.col("kept"), F.coalesce("found", F.lit(0)))
-        return listed.join(counts, "snapshot", "left").withColumn("row_count", row_count).drop("snapshot", "found")
+            return listed.select("*", F.lit(None).cast("bigint").alias("row_count"))
+        files = self.spark.read.schema(StructType([])).parquet(*sorted(found))
+        counts = files.groupBy(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder")).agg(F.count("*").alias("found"))
+        parts = self.spark.createDataFrame([(p, f.rsplit("/", 1)[1]) for p in kept for f in folders_of(p)], "path string, folder string")
+        rows = parts.join(counts, "folder", "left").groupBy("path").agg(F.coalesce(F.sum("found"), F.lit(0)).alias("row_count"))
+        return listed.join(rows, "path", "left").select(*listed.columns, "row_count")
 
     def rollback(self, load_number: int) -> None:
         """Put all tables of an earlier load back on it together, or none."""
         paths = {r.table_name: r.path for r in self.loads().where(F.col("load_number") == load_number).collect()}
-        gone = [p for p in paths.values() if not exists(self.spark, p)]
+        gone = [f for p in paths.values() for f in folders_of(p) if not exists(self.spark, f)]
         if gone or not paths:
             raise ValueError(f"load {load_number} can't be read any more: {gone or 'no such load'}")
         self._switch_all(paths, record=False)
@@ -176,10 +210,21 @@ class Warehouse:
         are deleted; those of earlier processes are left to the storage's own
         retention rules.  Returns the deleted folders.
         """
-        newest = Window.partitionBy("table_name").orderBy(F.desc("load_number"))
-        old = self.loads().withColumn("age", F.row_number().over(newest)).where(F.col("age") > keep).collect()
-        expired = [r.path for r in old if r.path in self._written and self.current_snapshot(r.table_name) != r.path]
+        expired = [f for f in self.superseded(keep) if f in self._written]
         for path in expired:
             remove_own_folder(self.spark, path)
             self._written.discard(path)
         return expired
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """Stored folders that neither readers nor each table's newest ``keep`` loads need.
+
+        Loads of other processes count too, so this is the list for the storage's own
+        retention rules or for whoever may delete their data.
+        """
+        newest = Window.partitionBy("table_name").orderBy(F.desc("load_number"))
+        loads = self.loads().withColumn("age", F.row_number().over(newest)).collect()
+        current = [self.current_snapshot(n) for n in {r.table_name for r in loads} if self.exists(n)]
+        needed = {f for p in [*current, *(r.path for r in loads if r.age <= keep)] for f in folders_of(p)}
+        old = {f for r in loads for f in folders_of(r.path)} - needed
+        return sorted(f for f in old if exists(self.spark, f))

@@ -46,8 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     A document that the mix takes in part is kept if it takes at least half.
     """
-    taken = taken_words(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
+    versioned = docs.withColumn("version", F.xxhash64("text"))
+    taken = taken_words(versioned, carry=("version",)).select("doc_id", "version", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    repeated = versioned.join(taken.where("copies > 0"), ["doc_id", "version"])
+    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -150,6 +150,9 @@ RULES += [(f"{name}-only" if name[-4:] in ("-2.0", "-2.1", "-3.0") and "GPL" in
 
 # A line break that a comment or paragraph of a licence text was wrapped at.
 _WRAP = r"\r?\n[ \t]*(?:#+|//+|\*+|--|;+)?[ \t]*(?=[a-z(]|License (?:as published|for more))"
+# Any line break within a paragraph, with the comment mark after it, but for one before a list.
+_MARK = r"[ \t]*(?:#+|//+|\*+|--|;+)?[ \t]*"
+_BREAK = rf"(?<![:\r\n])\r?\n(?!{_MARK}\r?\n){_MARK}(?=\S)"
 _SPDX_LINE = r"(SPDX-License-Identifier:[^\r\n]*)"
 _SENTENCE_END = r"[.!?][\x22')\]]*\s+|\n+"
 
@@ -160,14 +163,29 @@ def normalised(sentence: Column) -> Column:
 
 
 def licence_sentences(docs: DataFrame) -> DataFrame:
-    """(doc_id, at, sentence): known licence sentences with their place among the document's sentences."""
+    """(doc_id, sentences): the known licence sentences of each document, in order.
+
+    Nothing tells whether a line break ends a notice or only wraps it.  So texts are read
+    twice: with line breaks as ends, but for those that clearly wrap a sentence, and with
+    all lines of a paragraph joined.  The reading that finds more gives the order, and
+    the other adds what only it finds.
+    """
     table = F.array(*(F.struct(F.lit(name).alias("sentence"), F.lit(words).alias("words")) for name, words in SENTENCES.items()))
     known = docs.sparkSession.range(1).select(F.inline(table)).select("sentence", normalised(F.col("words")).alias("normal"))
-    longest = max(map(len, SENTENCES.values())) + 100
     apart = F.regexp_replace("text", _SPDX_LINE, "$1\n\n")  # code in the next line isn't part of it
-    sentences = docs.select("doc_id", F.posexplode(F.split(F.regexp_replace(apart, _WRAP, " "), _SENTENCE_END)).alias("at", "words"))
-    near = sentences.where(F.length("words").between(min(map(len, SENTENCES.values())) - 10, longest))
-    return near.select("doc_id", "at", normalised(F.col("words")).alias("normal")).join(F.broadcast(known), "normal").drop("normal")
+    readings = [F.split(F.regexp_replace(apart, wrap, " "), _SENTENCE_END) for wrap in (_WRAP, _BREAK)]
+    both = F.array(*(F.struct(F.lit(k).alias("reading"), words.alias("words")) for k, words in enumerate(readings)))
+    sentences = docs.select("doc_id", F.xxhash64("text").alias("version"), F.inline(both)).select(
+        "doc_id", "version", "reading", F.posexplode("words").alias("at", "words")
+    )
+    found = sentences.select("doc_id", "version", "reading", "at", normalised(F.col("words")).alias("normal")).join(F.broadcast(known), "normal")
+    in_order = [F.sort_array(F.collect_set(F.when(F.col("reading") == k, F.struct("at", "sentence")))) for k in (0, 1)]
+    by_text = found.groupBy("doc_id", "version").agg(*(c.alias(f"reading{k}") for k, c in enumerate(in_order)))
+    first, second = (F.transform(f"reading{k}", lambda s: s["sentence"]) for k in (0, 1))
+    merged = F.when(F.size(first) >= F.size(second), F.concat(first, F.array_except(second, first))).otherwise(
+        F.concat(second, F.array_except(first, second))
+    )
+    return by_text.select("doc_id", merged.alias("sentences"))
 
 
 def licences(docs: DataFrame) -> DataFrame:
@@ -176,10 +194,10 @@ def licences(docs: DataFrame) -> DataFrame:
 
     Null, empty and other texts without a known sentence have no row.  Statements
     repeated in a document count once.  Sentences that no rule accepts by itself
-    (a warranty clause alone, say) give a row with an empty list of licences.
+    (a warranty clause alone, say) give a row with an empty list of licences.  Different
+    texts under one doc_id have a row each; equal ones share it.
     """
-    found = licence_sentences(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "sentence"))).alias("found"))
-    found = found.select("doc_id", F.transform("found", lambda s: s["sentence"]).alias("sentences"))
+    found = licence_sentences(docs)
     text = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     matches = found.withColumn("left", text)
     rules = sorted(RULES, key=lambda rule: -len(rule[1]))

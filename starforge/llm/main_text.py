@@ -9,9 +9,9 @@ page are one container.  Lying in an article or the main element raises a ratio,
 links lower it, and the text around a list of links doesn't raise it.  Paths whose
 fused ratio is well below the page's best are dropped.
 
-Menus, footers and the like never count.  Names such as "sidebar" or "ad" and
-forms leave a part out only if its ratio is low as well, and never one that
-holds an article or the main element: pages are often named after what they have.
+Menus, footers and the like never count.  Nor do forms and parts with names such as
+"sidebar", "comments" or "ad", unless they hold most of the page's running text: pages are
+often named after what they have.
 """
 
 from __future__ import annotations
@@ -52,11 +52,14 @@ OTHER_PARTS = frozenset(
     " promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 
+# The rest of a tag.  Quoted values may hold a few other tags; a quote that is still open
+# after these was never closed, and looking further for its end would take forever.
+_ATTRIBUTES = r"(?:\"[^\"<]*+(?:<[^\"<]*+){0,20}\"|'[^'<]*+(?:<[^'<]*+){0,20}'|[^'\"<>])*+"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|textarea|title|svg|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?/][^>]*>",
+    rf"|<(?P<raw>script|style|template|noscript|textarea|title|svg|math)\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)(?:(?P<attributes>{_ATTRIBUTES})>|(?P<broken>[^<>]*+)(?:>|(?=<)|\Z))"
+    r"|<[!?/][^<>]*+(?:>|(?=<)|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -65,6 +68,8 @@ CLASS = re.compile(r"""\bclass\s*=\s*["']?([^\s"'>]+)""", re.IGNORECASE)
 WORDS_OF_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？]")
 
+# Elements nested deeper than this stand side by side, as in browsers.
+DEEPEST = 512
 # A path is kept if its fused ratio is at least this share of the page's best.
 KEPT_SHARE = 0.2
 # Blocks of this length and with so many marks are running text; more adds nothing to a ratio.
@@ -72,8 +77,7 @@ FULL_LENGTH = 400
 FULL_MARKS = 6
 # How much lying in an article or the main element raises a ratio.
 CONTENT_WEIGHT = 2
-# A part with a name like "comments" has a low ratio below this, or below this share of the other text's best.
-NAMED_RATIO = 1000
+# A part with a name like "comments" stays only if it holds this share of the page's running text.
 NAMED_SHARE = 0.5
 
 
@@ -97,7 +101,7 @@ def _is_other_part(tag: str, attributes: str, in_content: bool) -> bool:
 
 
 def _is_named(tag: str, attributes: str, in_content: bool) -> bool:
-    if tag in PAGE or tag in CONTENT:
+    if tag in PAGE:
         return False
     if tag == "form":
         return True
@@ -107,7 +111,7 @@ def _is_named(tag: str, attributes: str, in_content: bool) -> bool:
 
 def page_blocks(source: str) -> tuple[list[Block], set[int]]:
     """The blocks of text in page order, each with the place where it lies, and
-    the numbers of the marked elements that hold an article or the main element."""
+    the numbers of the marked elements that are or hold an article or the main element."""
     blocks: list[Block] = []
     holders: set[int] = set()
     stack = [Open("", "", "", False, False, ())]
@@ -131,15 +135,14 @@ def page_blocks(source: str) -> tuple[list[Block], set[int]]:
         at = token.end()
         if not token["tag"]:
             continue
-        tag = token["tag"].lower()
+        tag, attributes = token["tag"].lower(), token["attributes"] or token["broken"] or ""
         if tag == "br":
             pieces.append(" ")
             continue
         if tag == "a":
-            in_link = not token["end"] and "href" in token["attributes"].lower()
+            in_link = not token["end"] and "href" in attributes.lower()
         inline = tag in INLINE
         above = stack[-1]
-        attributes = token["attributes"]
         if inline and (
             token["end"]
             or not attributes
@@ -179,6 +182,8 @@ def page_blocks(source: str) -> tuple[list[Block], set[int]]:
             container = "article" if "article" in (tag, above.container) else "main"
         else:
             container = path if tag in SECTIONS and not above.content else above.container
+        if len(stack) > DEEPEST:
+            stack.pop()
         stack.append(Open(tag, path, container, above.content or tag in CONTENT, other, named))
     pieces.append(source[at:])
     end_block()
@@ -212,10 +217,10 @@ def path_ratios(blocks: list[Block]) -> tuple[dict[str, float], set[str]]:
     return ratios, {path for path in count if 2 * linked[path] > length[path]}
 
 
-def _text_weighted(parts: list[tuple[object, int, float]]) -> dict[object, float]:
+def _text_weighted(parts: list[tuple[str, int, float]]) -> dict[str, float]:
     """The mean ratio of each key's text, from (key, length, ratio)."""
-    length: dict[object, int] = defaultdict(int)
-    total: dict[object, float] = defaultdict(float)
+    length: dict[str, int] = defaultdict(int)
+    total: dict[str, float] = defaultdict(float)
     for key, size, ratio in parts:
         length[key] += size
         total[key] += size * ratio
@@ -223,22 +228,22 @@ def _text_weighted(parts: list[tuple[object, int, float]]) -> dict[object, float
 
 
 def _without_named_parts(blocks: list[Block], holders: set[int]) -> list[Block]:
-    """Leaves out the parts that have both a name like "sidebar" and a low ratio."""
+    """Leaves out the parts with a name like "sidebar", but for those that hold most of
+    the running text: pages are often named after what they have.  On a page with
+    articles or a main element such a part must hold one of them, too."""
     if not any(b.place.named for b in blocks):
         return blocks
-    ratio, _ = path_ratios(blocks)
-    parts = _text_weighted([(k, len(b.text), ratio[b.place.path]) for b in blocks for k in b.place.named if k not in holders])
+    _, of_links = path_ratios(blocks)
     size: dict[int, int] = defaultdict(int)
+    whole = 0
     for b in blocks:
-        for k in b.place.named:
-            size[k] += len(b.text)
-    whole = sum(len(b.text) for b in blocks)
-    if not any(b.place.content for b in blocks):
-        # What holds most of such a page is the page, whatever its name.
-        parts = {k: r for k, r in parts.items() if 2 * size[k] <= whole}
-    best = max((ratio[b.place.path] for b in blocks if not any(k in parts for k in b.place.named)), default=0)
-    low = {k for k, r in parts.items() if r < max(NAMED_RATIO, NAMED_SHARE * best)}
-    return [b for b in blocks if low.isdisjoint(b.place.named)]
+        if b.place.path not in of_links:
+            whole += len(b.text)
+            for k in b.place.named:
+                size[k] += len(b.text)
+    anywhere = not any(b.place.content for b in blocks)
+    page = {k for k, n in size.items() if n >= NAMED_SHARE * whole and (anywhere or k in holders)}
+    return [b for b in blocks if page.issuperset(b.place.named)]
 
 
 def main_text(source: str | None) -> str:

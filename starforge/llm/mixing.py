@@ -106,13 +106,14 @@ def _on_word_axis(docs: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def mixed_pieces(sizes: DataFrame, slots: int = SLOTS, seed: int = 42) -> DataFrame:
+def mixed_pieces(sizes: DataFrame, slots: int = SLOTS, seed: int = 42, carry: tuple[str, ...] = ()) -> DataFrame:
     """The mix of documents given by doc_id, source and size (in words).
 
     One row per piece of a document that a slot reads: doc_id, size, source,
     source_size, target, slot, first_word and words.  Reading the pieces by slot
     gives the mix in order.  A document that no slot reads has one row with null
-    slot and no words.  Rows that repeat a doc_id count as documents of their own.
+    slot and no words.  Rows that repeat a doc_id count as documents of their own; columns
+    in ``carry`` follow, to tell them apart.
     """
     spark = sizes.sparkSession
     sources = source_targets(sizes)
@@ -144,24 +145,28 @@ def mixed_pieces(sizes: DataFrame, slots: int = SLOTS, seed: int = 42) -> DataFr
     in_order = F.broadcast(spark.createDataFrame(schedule, "slot bigint, place bigint, rank bigint"))
     return (
         _on_word_axis(docs, seed)
-        .select("doc_id", "size", "source", "source_size", "target", "place", "demand", "slots", F.inline_outer(pieces))
+        .select("doc_id", "size", "source", "source_size", "target", "place", "demand", "slots", *carry, F.inline_outer(pieces))
         .join(in_order, ["place", "rank"], "left")
         .select(
             "doc_id", "size", "source", "source_size", "target", "slot",
-            (first - F.col("at")).alias("first_word"), F.coalesce(end - first, F.lit(0)).alias("words"),
+            (first - F.col("at")).alias("first_word"), F.coalesce(end - first, F.lit(0)).alias("words"), *carry,
         )
     )
 
 
-def taken_words(docs: DataFrame) -> DataFrame:
+def taken_words(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """How much of each document the mix takes: doc_id, size, source, source_size,
-    target and taken (in words, repeats counted; at most three times the size).
+    target and taken (in words, repeats counted; at most three times the size), and
+    the columns of ``docs`` in ``carry``.
 
     Documents without words, null texts included, are taken with none.  A null
-    source is a source.  An empty table gives an empty result.
+    source is a source.  Rows that repeat a doc_id, equal ones too, count as documents of
+    their own.  An empty table gives an empty result.
     """
-    sizes = stored(with_sizes(docs).select("doc_id", "source", "size"), "document-sizes")
-    return mixed_pieces(sizes).groupBy("doc_id", "size", "source", "source_size", "target").agg(F.sum("words").alias("taken"))
+    sizes = with_sizes(docs).select("doc_id", "source", "size", *carry).withColumn("row", F.monotonically_increasing_id())
+    sizes = stored(sizes, "document-sizes")
+    kept = ("doc_id", "size", "source", "source_size", "target", *carry)
+    return mixed_pieces(sizes, carry=("row", *carry)).groupBy("row", *kept).agg(F.sum("words").alias("taken")).drop("row")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 Fixed base rules reject very short and very repetitive texts.  Beyond them,
 each measure of a text (symbols per word, say) gets a cut-off per language,
-chosen on labelled documents.  Only cut-offs qualify for which the share of good
-documents that they reject is proven to be below ``false_rejection``; of those,
+chosen on labelled documents.  All combinations of cut-offs are tried.  Only those
+qualify for which the share of good
+documents that they reject together is proven to be below ``false_rejection``; of those,
 the one that rejects most bad documents, less the good ones, is taken.  The proof
 is the exact binomial test, and the allowed error ``confidence_error`` is
-divided by the number of all tests made (Bonferroni), so that all chosen
-cut-offs hold together.  Languages with too few labelled documents to prove a
-cut-off by themselves share one set of cut-offs, proven on all of them together.
+divided by the number of all tests made (Bonferroni), so that the chosen
+cut-offs of all languages hold together.  Languages with too few labelled documents to prove
+cut-offs by themselves share one set of them, proven on all of them together.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ REPEAT_WINDOW = 3
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# Measures of a text, higher being worse, and the cut-offs tried for each.
+# Measures of a text, higher being worse, and the cut-offs tried for each, ascending.
 MEASURES = {
     "symbols_per_word": "n_symbols / n_words",
     "exclamations_per_word": "n_exclamations / n_words",
@@ -64,8 +65,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     A null text counts as one without words.
     """
-    text = F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
-    words = docs.select("doc_id", "lang", text.alias("text")).select(
+    whole = F.coalesce("text", F.lit(""))
+    text = F.btrim(whole, F.lit(" \t\n\x0b\x0c\r"))
+    words = docs.select("doc_id", "lang", text.alias("text"), whole.alias("whole")).select(
         "*", F.when(F.col("text") != "", F.split("text", SPACE)).otherwise(F.array().cast("array<string>")).alias("words")
     )
     last = F.size("words") - REPEAT_WINDOW
@@ -77,7 +79,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.length(F.concat_ws("", "words")).alias("word_chars"),
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).alias("n_symbols"),
         F.length(F.regexp_replace("text", "[^!]+", "")).alias("n_exclamations"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.filter(F.split("whole", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.transform(starts, lambda k: F.xxhash64(*(F.get("words", k + j) for j in range(REPEAT_WINDOW)))).alias("hashes"),
     )
     ordered, repeated_words = _in_repeated_windows("hashes")
@@ -105,14 +107,43 @@ def _log_binomial_tail(rejected: Column, good: Column, rate: float) -> Column:
     return F.aggregate(successes, F.struct(start.alias("term"), start.alias("total")), add, lambda state: state["total"])
 
 
-def _tries(measures: DataFrame) -> DataFrame:
-    """One row (lang, quality, measure, cutoff, rejects) per document and tried cut-off."""
-    tries = [
-        F.struct(F.lit(name).alias("measure"), F.lit(cutoff).alias("cutoff"), (F.expr(MEASURES[name]) > cutoff).alias("rejects"))
+# A combination takes one cut-off of each measure, or none.
+COMBINATIONS = math.prod(len(cutoffs) + 1 for cutoffs in CUTOFFS.values())
+
+
+def _cutoff_places(combination: Column) -> dict[str, Column]:
+    """Which cut-off of each measure a combination takes, by its place; the place after
+    the last means none."""
+    places, step = {}, 1
+    for name, cutoffs in CUTOFFS.items():
+        places[name] = F.floor(combination / step) % (len(cutoffs) + 1)
+        step *= len(cutoffs) + 1
+    return places
+
+
+def _tried(held_out: DataFrame) -> DataFrame:
+    """(lang, combination, good, rejected, caught) for every combination of cut-offs.
+
+    Documents are first counted by how many cut-offs of each measure they exceed, so
+    that the combinations are tried on a few counts, however many documents there are.
+    """
+    exceeded = {
+        name: sum((F.coalesce(F.expr(MEASURES[name]) > cutoff, F.lit(False)).cast("int") for cutoff in cutoffs), F.lit(0))
         for name, cutoffs in CUTOFFS.items()
-        for cutoff in cutoffs
-    ]
-    return measures.select("lang", "quality", F.inline(F.array(*tries)))
+    }
+    counts = held_out.groupBy("lang", (F.col("quality") == 1).alias("is_good"), *(c.alias(name) for name, c in exceeded.items())).agg(
+        F.count("*").alias("documents")
+    )
+    rejects = F.lit(False)
+    for name, place in _cutoff_places(F.col("combination")).items():
+        rejects = rejects | (F.col(name) > place)
+    tries = counts.withColumn("combination", F.explode(F.sequence(F.lit(0), F.lit(COMBINATIONS - 1)))).withColumn("rejects", rejects)
+    return tries.groupBy("lang", "combination").agg(
+        *(
+            F.coalesce(F.sum(F.when(F.expr(which), F.col("documents"))), F.lit(0)).alias(name)
+            for name, which in {"good": "is_good", "rejected": "is_good and rejects", "caught": "not is_good and rejects"}.items()
+        )
+    )
 
 
 def _in_strata(counts: DataFrame, tests: int, false_rejection: float, confidence_error: float) -> DataFrame:
@@ -124,7 +155,7 @@ def _in_strata(counts: DataFrame, tests: int, false_rejection: float, confidence
     few, the smallest other language joins them.  There are never more strata than languages.
     """
     languages = counts.groupBy("lang").agg(
-        F.max("good").alias("known"), F.collect_list(F.struct("measure", "cutoff", "good", "rejected", "caught")).alias("tries")
+        F.max("good").alias("known"), F.collect_list(F.struct("combination", "good", "rejected", "caught")).alias("tries")
     )
     row = languages.agg(F.sort_array(F.collect_list(F.struct("known", "lang", "tries"))).alias("languages"))
     allowed = F.log(F.lit(confidence_error) / (tests * F.greatest(F.size("languages"), F.lit(1))))
@@ -139,34 +170,27 @@ def _in_strata(counts: DataFrame, tests: int, false_rejection: float, confidence
 def proven_cutoffs(
     measures: DataFrame, labels: DataFrame, false_rejection: float = 0.01, confidence_error: float = 0.05
 ) -> DataFrame:
-    """(lang, measure, cutoff): for each language and measure the most useful
-    cut-off that is proven to reject at most a share ``false_rejection`` of the
+    """(lang, combination): for each language the most useful combination of cut-offs
+    that is proven to reject at most a share ``false_rejection`` of the
     good documents (``quality`` 1 in ``labels``) that the base rules keep.
 
     For languages with few labels the share is that of all of them together.
     Languages without any label have no cut-off, as nothing is known of their texts.
     All proofs together are wrong with probability ``confidence_error`` at most.
-    Measures for which every cut-off rejects more good than bad documents are
-    left out.
+    A language whose every combination rejects more good than bad documents is left out.
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    held_out = measures.where(~base_failed()).join(known, "doc_id")
-    counts = _tries(held_out).groupBy("lang", "measure", "cutoff").agg(
-        F.count_if(F.expr("quality = 1")).alias("good"),
-        F.count_if(F.expr("rejects and quality = 1")).alias("rejected"),
-        F.count_if(F.expr("rejects and quality != 1")).alias("caught"),
-    )
-    tests = sum(len(c) for c in CUTOFFS.values())
-    together = _in_strata(counts, tests, false_rejection, confidence_error).groupBy("stratum", "allowed", "measure", "cutoff").agg(
+    counts = _tried(measures.where(~base_failed()).join(known, "doc_id"))
+    together = _in_strata(counts, COMBINATIONS, false_rejection, confidence_error).groupBy("stratum", "allowed", "combination").agg(
         *(F.sum(c).alias(c) for c in ("good", "rejected", "caught")), F.collect_list(F.struct("lang")).alias("members")
     )
     possible = F.col("rejected") <= F.col("good") * false_rejection  # more can't pass; spares long sums
     return (
         together.where(possible & (F.col("caught") > F.col("rejected")))
         .where(_log_binomial_tail(F.col("rejected"), F.col("good"), false_rejection) <= F.col("allowed"))
-        .groupBy("stratum", "measure")
-        .agg(F.max(F.struct(F.col("caught") - F.col("rejected"), "cutoff"))["cutoff"].alias("cutoff"), F.first("members").alias("members"))
-        .select(F.inline("members"), "measure", "cutoff")
+        .groupBy("stratum")
+        .agg(F.max(F.struct(F.col("caught") - F.col("rejected"), "combination"))["combination"].alias("combination"), F.first("members").alias("members"))
+        .select(F.inline("members"), "combination")
     )
 
 
@@ -177,18 +201,16 @@ def base_failed() -> Column:
 
 def judged(measures: DataFrame, labels: DataFrame, false_rejection: float = 0.01) -> DataFrame:
     """``measures`` with ``base_failed`` and ``kept``."""
-    chosen = proven_cutoffs(measures, labels, false_rejection).groupBy("lang").agg(
-        *(F.min(F.when(F.col("measure") == name, F.col("cutoff"))).alias(f"max_{name}") for name in MEASURES)
-    )
-    chosen = chosen.withColumnRenamed("lang", "_lang")
+    chosen = proven_cutoffs(measures, labels, false_rejection).withColumnRenamed("lang", "_lang")
     within = F.lit(True)
-    for name, measure in MEASURES.items():
-        within = within & ~F.coalesce(F.expr(measure) > F.col(f"max_{name}"), F.lit(False))
+    for name, place in _cutoff_places(F.col("combination")).items():
+        cutoff = F.get(F.array(*map(F.lit, CUTOFFS[name])), place.cast("int"))  # null if there is none
+        within = within & ~F.coalesce(F.expr(MEASURES[name]) > cutoff, F.lit(False))
     return (
         measures.join(chosen, F.col("lang").eqNullSafe(F.col("_lang")), "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & within)
-        .drop("_lang", *(f"max_{name}" for name in MEASURES))
+        .drop("_lang", "combination")
     )
 
 
@@ -197,7 +219,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null, empty and blank texts have no words and fail the base rules.  A null
     language counts as a language of its own.  Without labels no cut-off can be proven
-    and the base rules alone decide.
+    and the base rules alone decide.  Rows that repeat a doc_id are each judged by their
+    own text; columns other than doc_id, text and lang are ignored.
     """
     return judged(stored(text_measures(docs), "text-measures"), labels)
 

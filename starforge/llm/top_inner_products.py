@@ -45,7 +45,8 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 
 
 def best_of_bin(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best of a bin's vectors for each query, ties to the smaller id.
+    """The k best of a bin's vectors for each query, ties to the smaller id; ``place``
+    is the query's among ``queries``.
 
     A score and the vector's place are held as one whole number, score * n +
     (n - 1 - place), so that ordering these orders both.
@@ -82,6 +83,7 @@ def best_of_bin(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
     taken = best > none
     scores, places = best[taken] // n, n - 1 - (best[taken] % n).astype(np.int64)
     return pd.DataFrame({
+        "place": np.repeat(every, k)[taken.ravel()],
         "query_id": np.repeat(query_ids, k)[taken.ravel()],
         "vec_id": ids[places],
         "score": scores.astype(np.int64),
@@ -93,7 +95,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
 
     Both tables have vec_id and embedding.  Returns query_id, rank (from 1),
     vec_id and score, ties ranked by vec_id; a query with fewer than k candidates
-    gets them all.  Rows with the query's own id are no candidates.  Vectors that
+    gets them all.  Queries that share an id are each answered in full, and vectors that
+    share one are each ranked.  Rows with the query's own id are no candidates.  Vectors that
     are null or hold a null or non-finite component take no part.  Vectors of
     unequal length are compared as if filled up with zeros.  Scores beyond the
     range of a long count as its nearest end, and so as ties.
@@ -101,7 +104,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
     ship_code(sys.modules[__name__])
     whole = whole_components(F.col("embedding")).alias("whole")
     searched = stored(vectors.select("vec_id", whole).where("whole is not null"), "whole-vectors")
-    asked = stored(queries.select("vec_id", whole).where("whole is not null"), "whole-queries")
+    asked = stored(queries.select("vec_id", whole).where("whole is not null").withColumn("query", F.monotonically_increasing_id()), "whole-queries")
     rows, questions = searched.count(), asked.count()
     bins, groups = max(LEAST_BINS, -(-rows // BIN_ROWS)), max(1, -(-questions // BIN_ROWS))
 
@@ -112,19 +115,20 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
 
     def search(asked: pd.DataFrame, searched: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or searched.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            return pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
         width = max(asked["whole"].map(len).max(), searched["whole"].map(len).max(), 1)
-        return best_of_bin(
+        best = best_of_bin(
             asked["vec_id"].to_numpy(), _matrix(asked["whole"], width), searched["vec_id"].to_numpy(), _matrix(searched["whole"], width), k
         )
+        return best.assign(query=asked["query"].to_numpy()[best["place"]])[["query", "query_id", "vec_id", "score"]]
 
     found = (
         dealt(asked, "group", groups, "bin", bins)
         .groupBy("group", "bin")
         .cogroup(dealt(searched, "bin", bins, "group", groups).groupBy("group", "bin"))
-        .applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
+        .applyInPandas(search, "query bigint, query_id bigint, vec_id bigint, score bigint")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

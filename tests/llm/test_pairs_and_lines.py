@@ -135,6 +135,18 @@ def test_mix_takes_what_the_targets_say(spark):
     assert mixing.taken_words(docs.limit(0)).count() == 0
 
 
+def test_equal_rows_are_mixed_apart(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "x"), (1, "a b c d", "x"), (1, "e f", "x"), (2, "g " * 30, "y")], "doc_id bigint, text string, source string")
+    got = mixing.taken_words(docs).collect()
+    assert len(got) == 4 and all(r.taken <= 3 * r.size for r in got)
+
+
+def test_repeated_queries_are_each_answered(spark):
+    vectors = spark.createDataFrame([(k, [float(k)]) for k in range(1, 9)] + [(8, [-1.0])], "vec_id bigint, embedding array<double>")
+    got = top_inner_products.top_matches(vectors, vectors.where("vec_id = 8"), k=2).collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in got) == [(1, 1, -4096), (1, 7, 7 * 8 * 4096), (2, 2, -8192), (2, 6, 6 * 8 * 4096)]
+
+
 def test_slots_alternate_by_weight():
     schedule = mixing.slot_schedule([5.0, 0.0, 2.0, 1e-9], slots=700)
     counts = schedule["place"].value_counts().to_dict()

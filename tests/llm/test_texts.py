@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 import re
+import textwrap
+import time
 from collections import Counter
 
 import pytest
@@ -60,6 +62,28 @@ def test_languages_with_few_labels_share_cutoffs(spark):
     assert len(verdicts) == len(rows) and all(r.kept == (r.doc_id % 5 > 0) for r in verdicts)
 
 
+def test_rates_hold_for_all_measures_together(spark):
+    rng = random.Random(8)
+    marks = ["***", "!!!", "x" * 20]  # one bad habit for each measure, now and then found in a good document too
+    rows = []
+    for k in range(3000):
+        habit = marks[k % 3] if k % 5 == 0 or k % 40 in (1, 2, 3) else ""
+        rows.append((k, " ".join("".join(rng.choices("abcdefgh", k=5)) + habit for _ in range(60)), "en", int(k % 5 > 0)))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, quality int")
+    verdicts = quality_rules.quality_verdicts(df.drop("quality"), df.select("doc_id", "quality")).collect()
+    good = [r for r in verdicts if r.doc_id % 5]
+    assert sum(not r.kept for r in good) <= 0.01 * len(good)
+
+
+def test_licences_are_found_at_any_line_width(spark):
+    texts = {(name, width): "\n".join(textwrap.wrap(words, width)) for name, words in license_scan.SENTENCES.items() for width in range(50, 101)}
+    texts |= {(name, f"# {w}"): "# Part of a program.\n#\n# " + t.replace("\n", "\n# ") + "\n\ncode()" for (name, w), t in texts.items() if w % 10 == 0}
+    keys = list(texts)
+    docs = spark.createDataFrame([(k, texts[key]) for k, key in enumerate(keys)], "doc_id bigint, text string")
+    found = {r.doc_id: r.sentences for r in license_scan.licence_sentences(docs).collect()}
+    assert [keys[k] for k in range(len(keys)) if keys[k][0] not in found.get(k, [])] == []
+
+
 def test_licences_by_ordered_sentences(spark):
     bsd = " ".join(license_scan.SENTENCES[k] + "." for k in ("bsd-source", "bsd-binary"))
     grant = license_scan.SENTENCES["bsd-redistribute"]
@@ -127,6 +151,26 @@ def test_names_and_forms_around_the_page_keep_its_text(page):
     assert main_text.main_text(page.format(PARAGRAPH * 3)) == " ".join([text] * 3)
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_comments_notices_and_adverts_go(tag):
+    # Made-up readers' comments, as long and as punctuated as the text.
+    comments = f'<section id="comments"><h2>2 comments</h2>{f"<{tag} class=comment>{PARAGRAPH}</{tag}>" * 2}</section>'
+    notice = f'<div class="cookie-notice">{PARAGRAPH}</div>'
+    newsletter = f'<div class="newsletter-box">{PARAGRAPH}</div>'
+    text = re.sub("<.*?>", "", PARAGRAPH)
+    page = f"<body>{notice}<article>{PARAGRAPH * 2}{newsletter}{PARAGRAPH * 2}</article>{comments}</body>"
+    assert main_text.main_text(page) == " ".join([text] * 4)
+
+
+def test_broken_pages_take_linear_time():
+    began = time.monotonic()
+    for piece in ('<p title="open>text ', "<div>text ", "<div text ", "<b></i>text", "<!-", "</", "<a href='x>", "<script "):
+        main_text.main_text(piece * 20_000)
+    assert time.monotonic() - began < 20
+    # A quote that never closes ends with its tag, so that the text after it stays.
+    assert main_text.main_text(f'<p data-x="a > b <b>">{"Some text, here. " * 5}</p><p title="open>More text.') == "Some text, here. " * 5 + "More text."
+
+
 def test_ratios_choose_the_text_with_and_without_articles():
     text = re.sub("<.*?>", "", PARAGRAPH)
     card = '<article class="card"><h3><a href="/x">Other news</a></h3><p>Read on.</p></article>'

@@ -154,17 +154,16 @@ def _in_strata(counts: DataFrame, tests: int, false_rejection: float, confidence
     is in the shared stratum, the empty array.  If all of these together are still too
     few, the smallest other language joins them.  There are never more strata than languages.
     """
-    languages = counts.groupBy("lang").agg(
-        F.max("good").alias("known"), F.collect_list(F.struct("combination", "good", "rejected", "caught")).alias("tries")
-    )
-    row = languages.agg(F.sort_array(F.collect_list(F.struct("known", "lang", "tries"))).alias("languages"))
+    languages = counts.groupBy("lang").agg(F.max("good").alias("known"))
+    row = languages.agg(F.sort_array(F.collect_list(F.struct("known", "lang"))).alias("languages"))
     allowed = F.log(F.lit(confidence_error) / (tests * F.greatest(F.size("languages"), F.lit(1))))
     placed = row.select("languages", allowed.alias("allowed"), F.posexplode("languages").alias("at", "language"))
     needed = F.col("allowed") / math.log1p(-false_rejection)
     smaller = F.aggregate(F.slice("languages", F.lit(1), F.col("at")), F.lit(0).cast("bigint"), lambda n, x: n + x["known"])
     shared = (F.col("language.known") < needed) | (smaller < needed)
     stratum = F.when(shared, F.array().cast("array<string>")).otherwise(F.array("language.lang"))
-    return placed.select("allowed", stratum.alias("stratum"), "language.lang", F.inline("language.tries"))
+    strata = placed.select("allowed", stratum.alias("stratum"), F.col("language.lang").alias("same"))
+    return counts.join(strata, F.col("lang").eqNullSafe(F.col("same"))).drop("same")
 
 
 def proven_cutoffs(
@@ -180,7 +179,7 @@ def proven_cutoffs(
     A language whose every combination rejects more good than bad documents is left out.
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    counts = _tried(measures.where(~base_failed()).join(known, "doc_id"))
+    counts = stored(_tried(measures.where(~base_failed()).join(known, "doc_id")), "tried-cutoffs")
     together = _in_strata(counts, COMBINATIONS, false_rejection, confidence_error).groupBy("stratum", "allowed", "combination").agg(
         *(F.sum(c).alias(c) for c in ("good", "rejected", "caught")), F.collect_list(F.struct("lang")).alias("members")
     )

@@ -18,6 +18,10 @@ from starforge.session import written_once
 
 # Share of a place's weight that follows the rides out of it; the rest is dealt out evenly.
 FOLLOWED = 0.85
+# Steps along the rides between two stored results.
+STEPS = 10
+# Weights of up to so many cells are sent to all tasks.
+BROADCAST_CELLS = 500_000
 
 
 def _located(lon: str, lat: str) -> Column:
@@ -71,14 +75,17 @@ def rides_per_minute(rides: DataFrame) -> DataFrame:
     return counts.select((epoch + F.make_dt_interval(mins=F.col("point").cast("int"))).alias("minute_start"), "under_way")
 
 
-def cell_importance(rides: DataFrame, followed: float = FOLLOWED, precision: float = 1e-4) -> DataFrame:
+def cell_importance(rides: DataFrame, followed: float = FOLLOWED, precision: float = 5e-4) -> DataFrame:
     """How much of all traffic each grid cell attracts, rides from important cells weighing more.
 
     A cell passes ``followed`` of its importance on along the rides that leave it, by
-    their share; cells that no ride leaves pass it to all alike.  Starting from equal
-    importance, this is repeated until the changes add up to less than ``precision`` of
-    the smallest possible importance.  Every step works on the flows between cells, never on rides,
-    and its result is stored, so that a lost executor repeats one step at most.
+    their share; cells that no ride leaves pass it to all alike.  What is dealt out
+    alike only scales the result, so every cell starts with a weight of 1, receives what
+    follows the rides, step by step, and the weights are divided by their sum at the end.
+    This ends once STEPS steps change no cell's share by more than ``precision``; as each
+    step carries on ``followed`` of a change at most, all later ones together would change
+    it by less.  The steps work on the flows between cells, never
+    on rides, and are stored now and then, so that a lost executor repeats only a few.
 
     Returns cell_lon, cell_lat, rides_in, rides_out and importance, which sums to 1.
     """
@@ -89,21 +96,30 @@ def cell_importance(rides: DataFrame, followed: float = FOLLOWED, precision: flo
         F.struct(F.col("target").alias("cell"), F.col("rides").alias("rides_in"), F.lit(0).cast("bigint").alias("rides_out")),
     ))
     cells = written_once(flows.select(both).groupBy("cell").agg(F.sum("rides_in").alias("rides_in"), F.sum("rides_out").alias("rides_out")), "flow-cells")
-    n = cells.count()
-    departing = cells.where("rides_out > 0").select(F.col("cell").alias("origin"), "rides_out")
+    departing = cells.select(F.col("cell").alias("origin"), "rides_out")
     shares = written_once(flows.join(departing, "origin").select("origin", F.col("target").alias("cell"), (F.col("rides") / F.col("rides_out")).alias("share")), "flow-shares")
-    ranked, change = cells.withColumn("importance", F.lit(1.0 / max(1, n))), 1.0
-    while n and change > precision * (1 - followed) / n:
-        held = ranked.agg(F.sum(F.when(F.col("rides_out") == 0, F.col("importance")))).first()[0] or 0.0
-        inflow = shares.join(ranked.select(F.col("cell").alias("origin"), "importance"), "origin").groupBy("cell").agg(
-            F.sum(F.col("importance") * F.col("share")).alias("inflow")
-        )
-        importance = (1 - followed) / n + followed * (F.coalesce("inflow", F.lit(0.0)) + held / n)
-        moved = ranked.withColumnRenamed("importance", "former").join(inflow, "cell", "left").withColumn("importance", importance)
-        moved = written_once(moved.drop("inflow"), "cell-importance")
-        change = moved.agg(F.sum(F.abs(F.col("importance") - F.col("former")))).first()[0]
-        ranked = moved.drop("former")
-    return ranked.select(F.col("cell.lon").alias("cell_lon"), F.col("cell.lat").alias("cell_lat"), "rides_in", "rides_out", "importance")
+
+    n = cells.count()
+    own = cells.select("cell", F.lit(1.0).alias("weight"))
+
+    def step(weights: DataFrame) -> DataFrame:
+        passing = weights.select(F.col("cell").alias("origin"), F.col("weight").alias("passed"))
+        followers = shares.join(F.broadcast(passing) if n <= BROADCAST_CELLS else passing, "origin")
+        received = followers.select("cell", (followed * F.col("passed") * F.col("share")).alias("weight"))
+        return received.unionByName(own).groupBy("cell").agg(F.sum("weight").alias("weight"))
+
+    weights, total, change = own, float(n), 1.0
+    while total and change > precision:
+        former, before = weights.withColumnRenamed("weight", "former"), total
+        for _ in range(STEPS):
+            weights = step(weights)
+        weights = written_once(weights, "cell-weights")
+        total = weights.agg(F.sum("weight")).first()[0]
+        moved = F.abs(1 - F.col("former") / before * total / F.col("weight"))
+        change = weights.join(former, "cell").agg(F.max(moved)).first()[0]
+    return cells.join(weights, "cell").select(
+        F.col("cell.lon").alias("cell_lon"), F.col("cell.lat").alias("cell_lat"), "rides_in", "rides_out", (F.col("weight") / F.lit(total)).alias("importance")
+    )
 
 
 def next_pickup_wait(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,13 +28,13 @@ KEY = ("pickup_day", "key_a", "key_b")
 DAY_RANGES = 8
 
 
-def with_trip_key(trips: DataFrame) -> DataFrame:
-    """Add the key that tells trips apart: equal for copies only.
+def with_trip_key(trips: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
+    """Add the key that tells trips apart by ``columns``: equal for copies only.
 
     Hashes pass over nulls, so the places of the nulls are hashed as well.
     """
-    absent = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in DATA_COLUMNS))
-    keys = {k: F.xxhash64(F.lit(k), absent, *DATA_COLUMNS) for k in KEY[1:]}
+    absent = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))
+    keys = {k: F.xxhash64(F.lit(k), absent, *columns) for k in KEY[1:]}
     return trips.withColumns({"pickup_day": F.unix_date(F.to_date(PICKUP)), **keys})
 
 
@@ -46,7 +46,8 @@ def day_ranges(days: Sequence[int], most: int = DAY_RANGES) -> list[tuple[int, i
     return [(days[a], days[b - 1]) for a, b in zip(starts, [*starts[1:], len(days)])] if days else []
 
 
-def _on_days(day: Column, wanted: Sequence[int | None]) -> Column:
+def on_days(day: Column, wanted: Sequence[int | None]) -> Column:
+    """Whether a day lies in one of the few ranges that hold the wanted ones."""
     ranges = [day.between(a, b) for a, b in day_ranges([d for d in wanted if d is not None])]
     return reduce(Column.__or__, ranges, day.isNull() if None in wanted else F.lit(False))
 
@@ -68,7 +69,7 @@ def add_delivery(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, ord
     if warehouse.exists(INDEX_TABLE):
         # One row per calendar day at most.
         days = [r[0] for r in trips.select("pickup_day").distinct().collect()]
-        known = warehouse.table(INDEX_TABLE).where(_on_days(F.col("pickup_day"), days)).select(*KEY[1:])
+        known = warehouse.table(INDEX_TABLE).where(on_days(F.col("pickup_day"), days)).select(*KEY[1:])
         trips = trips.join(known, list(KEY[1:]), "left_anti")
         published = warehouse.table(fact).count()
     numbered = dense_index(trips, order_col, "trip_id").withColumn("trip_id", F.col("trip_id") + F.lit(published))

@@ -1,4 +1,4 @@
-"""Learned models over the distinct trips: pickup hotspots (k-means), tip
+"""Learned models over the distinct trips: pickup hotspots (k-means), dense pickup areas, tip
 probability (logistic regression), metered fare (linear regression) and
 fare anomalies (robust residuals of the fare model).
 
@@ -19,11 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import hour_of_day, in_service_box, is_zero_point, weekday_monday0
+from starforge.operators.density import dense_areas
 from starforge.plans import quality as Q
 from starforge.plans.reports import keyed_trips_of, trips_of
 from starforge.plans.trips import DROPOFF, PICKUP
 
 HOTSPOTS = 8
+# Dense pickup areas: how near is near, and how many trips must start there.
+NEAR_MICRODEGREES = 1_000
+LEAST_STARTS = 10
+START_SHARE = 1 / 2_000
 HOLDOUT_MODULUS = 5
 LISTED_CODES = range(1, 7)
 
@@ -108,6 +113,24 @@ def pickup_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotspot_clusters(hotspot_points(trips_of(spark, tables_dir)))
 
 
+def pickup_areas(points: DataFrame) -> DataFrame:
+    """Taxi stands and busy districts: area_id, trips, points and the bounds in degrees.
+
+    ``points`` as from ``hotspot_points``.  An area's points have at least LEAST_STARTS
+    trips, and at least START_SHARE of all, within NEAR_MICRODEGREES.
+    """
+    micro = [F.round(F.col(f"pickup_{c}") * 1_000_000).cast("bigint").alias(n) for c, n in (("longitude", "x"), ("latitude", "y"))]
+    places = points.groupBy(*micro).agg(F.sum("weight").cast("bigint").alias("weight"))
+    areas = dense_areas(places, NEAR_MICRODEGREES, LEAST_STARTS, START_SHARE)
+    bounds = [(F.col(f"{end}_{c}") / 1_000_000).alias(f"{end}_{n}") for c, n in (("x", "lon"), ("y", "lat")) for end in ("min", "max")]
+    return areas.select("area_id", F.col("weight").alias("trips"), "points", *bounds)
+
+
+def pickup_density_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas of any shape where trips start densely."""
+    return pickup_areas(hotspot_points(trips_of(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------------------
 # Tip probability
 

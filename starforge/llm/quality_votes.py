@@ -1,6 +1,6 @@
 """Text quality by the votes of the most similar labelled documents.
 
-A document is described by the forms of its words (letter case, digits and
+A document is described by its words, by their forms (letter case, digits and
 punctuation, not the letters themselves) and by how often a word repeats the one
 before.  A singular value decomposition of a labelled sample turns these counts
 into short latent-semantic vectors.  Every document is compared with all
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import sys
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 from operator import eq
 from typing import NamedTuple
@@ -27,7 +28,8 @@ from starforge.llm.tables import read_table
 from starforge.session import ship_code
 
 LEARNING_DOCUMENTS = 3_000
-TERMS = 1_000
+# The most frequent word forms and words of the labelled sample that vectors are made of.
+FORMS, WORDS = 1_000, 1_000
 DIMENSIONS = 24
 NEIGHBOURS = 25
 DOCUMENTS_AT_ONCE = 512
@@ -37,17 +39,19 @@ SHARPNESS = 8
 _FORMS = [(re.compile(r"[^\W\d_]*[a-zß-ÿ][^\W\d_]*"), "a"), (re.compile(r"[^\W\d_]*[A-ZÀ-Þ][^\W\d_]*"), "A"), (re.compile(r"\d+"), "0")]
 
 
-@lru_cache(maxsize=1 << 17)
 def form(word: str) -> str:
     """A word's form: "Word." is "a.", "WORD!!" is "A!!", "a1" is "a0"."""
     for letters, mark in _FORMS:
         word = letters.sub(mark, word)
-    return word[:12]
+    return word
 
 
-def form_counts(text: str | None) -> Counter[str]:
+def term_counts(text: str | None, form: Callable[[str], str] = form) -> Counter[str]:
+    """Forms as they are, words in lower case after a space."""
     words = (text or "").split()
     counts = Counter(map(form, words))
+    for word, n in Counter(words).items():
+        counts[f" {word.lower()}"] += n
     if repeats := sum(map(eq, words, words[1:])):
         counts["same again"] = repeats
     return counts
@@ -69,9 +73,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _shares(texts: list[str | None], terms: dict[str, int]) -> np.ndarray:
     """Square roots of each term's share in a text; a row of zeros for no words."""
+    known_form = lru_cache(maxsize=1 << 17)(form)
     out = np.zeros((len(texts), len(terms)), np.float32)
     for row, text in zip(out, texts):
-        counts = form_counts(text)
+        counts = term_counts(text, known_form)
         for term, n in counts.items():
             if (k := terms.get(term)) is not None:
                 row[k] = n
@@ -80,8 +85,10 @@ def _shares(texts: list[str | None], terms: dict[str, int]) -> np.ndarray:
 
 
 def fit(texts: list[str], labels: list[int]) -> Space:
-    found = Counter(term for text in texts for term in form_counts(text))
-    terms = {term: k for k, (term, _) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:TERMS])}
+    found = Counter(term for text in texts for term in term_counts(text))
+    frequent = sorted(found, key=lambda term: (-found[term], term))
+    forms, words = ([t for t in frequent if t.startswith(" ") == is_word] for is_word in (False, True))
+    terms = {term: k for k, term in enumerate(forms[:FORMS] + words[:WORDS])}
     rarity = np.array([np.log((1 + len(texts)) / (1 + found[t])) + 1 for t in terms], np.float32)
     weighted = _shares(texts, terms) * rarity
     if weighted.size:
@@ -115,11 +122,11 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     ship_code(sys.modules[__name__])
     sample = labelled_sample(docs, labels, "quality", LEARNING_DOCUMENTS)
-    space = docs.sparkSession.sparkContext.broadcast(fit(sample["text"].tolist(), sample["label"].tolist()))
+    space = docs.sparkSession.sparkContext.broadcast(tuple(fit(sample["text"].tolist(), sample["label"].tolist())))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(votes(texts.tolist(), space.value), dtype="float64")
+        return pd.Series(votes(texts.tolist(), Space(*space.value)), dtype="float64")
 
     return docs.withColumn("score", score("text"))
 

@@ -42,8 +42,9 @@ GRAMMAR = re.compile(
     r"(?P<reported>R[-PN]{0,6}[IT])|(?P<negated>N[-P]{0,2}[IT])|(?P<aimed>P-{0,3}[IT]|[IT]-{0,2}P)|(?P<plain>[IT])"
 )
 KINDS = ("reported", "negated", "aimed", "plain")
-# Weights of the kinds and the constant, used where no labels allow to learn them.
-DEFAULT_WEIGHTS = (0.5, 0.5, 3.0, 2.5, -3.0)
+# Weights of these kinds for insults, then for threats, and the constant.  Labels change
+# them as far as labelled texts have such clauses.
+DEFAULT_WEIGHTS = (0.5, 0.5, 3.0, 2.5, 0.3, 0.3, 3.5, 0.3, -3.0)
 
 STEMS = (4, 5, 6)
 LEARNING_DOCUMENTS = 4_000
@@ -72,10 +73,10 @@ def word_classes(lexicon: Lexicon) -> Callable[[str], str]:
 
 
 def clause_counts(text: str | None, symbol: Callable[[str], str]) -> list[int]:
-    """How many clauses of each kind a text has."""
+    """How many clauses of each kind a text has, those with insults first, then threats."""
     classes = "".join(map(symbol, TOKEN.findall((text or "").lower())))
-    found = Counter(m.lastgroup for m in GRAMMAR.finditer(classes))
-    return [found[kind] for kind in KINDS]
+    found = Counter(("T" in m.group(), m.lastgroup) for m in GRAMMAR.finditer(classes))
+    return [found[threat, kind] for threat in (False, True) for kind in KINDS]
 
 
 def learned_lexicon(texts: Iterable[str], labels: Iterable[int], least_documents: int = 4, least_share: float = 0.95) -> Lexicon:
@@ -113,14 +114,18 @@ def learned_lexicon(texts: Iterable[str], labels: Iterable[int], least_documents
 
 
 def clause_weights(counts: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> np.ndarray:
-    """Logistic regression, by Newton steps, on the logarithm of the counts."""
+    """Logistic regression, by Newton steps, on the logarithm of the counts.
+
+    ``penalty`` draws the weights to the default ones, which stay for kinds without examples.
+    """
+    usual = np.array(DEFAULT_WEIGHTS)
     if len(set(labels.tolist())) < 2:
-        return np.array(DEFAULT_WEIGHTS)
+        return usual
     x = np.column_stack([np.log1p(counts), np.ones(len(counts))])
-    weights, ridge = np.zeros(x.shape[1]), penalty * np.eye(x.shape[1])
+    weights, ridge = usual.copy(), penalty * np.eye(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve(x.T * (p * (1 - p)) @ x + ridge, x.T @ (labels - p) - ridge @ weights)
+        step = np.linalg.solve(x.T * (p * (1 - p)) @ x + ridge, x.T @ (labels - p) - ridge @ (weights - usual))
         weights += step
         if np.abs(step).max() < 1e-6:
             break
@@ -131,7 +136,7 @@ def fit(texts: list[str], labels: list[int]) -> tuple[Lexicon, np.ndarray]:
     """Learn the lexicon on every other document and the weights on the rest."""
     lexicon = learned_lexicon(texts[::2], labels[::2])
     symbol = word_classes(lexicon)
-    counts = np.array([clause_counts(t, symbol) for t in texts[1::2]]).reshape(-1, len(KINDS))
+    counts = np.array([clause_counts(t, symbol) for t in texts[1::2]]).reshape(-1, 2 * len(KINDS))
     return lexicon, clause_weights(counts, np.array(labels[1::2]))
 
 
@@ -146,13 +151,13 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ship_code(sys.modules[__name__])
     sample = labelled_sample(docs, labels, "toxic", LEARNING_DOCUMENTS)
     lexicon, weights = fit(sample["text"].tolist(), sample["label"].tolist())
-    model = docs.sparkSession.sparkContext.broadcast((lexicon, weights))
+    model = docs.sparkSession.sparkContext.broadcast((*lexicon, weights))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        lexicon, weights = model.value
-        symbol = word_classes(lexicon)
-        counts = np.array([clause_counts(t, symbol) for t in texts]).reshape(-1, len(KINDS))
+        words, stems, weights = model.value
+        symbol = word_classes(Lexicon(words, stems))
+        counts = np.array([clause_counts(t, symbol) for t in texts]).reshape(-1, 2 * len(KINDS))
         return pd.Series(1 / (1 + np.exp(-(np.log1p(counts) @ weights[:-1] + weights[-1]))))
 
     return docs.withColumn("score", score("text"))

@@ -9,6 +9,7 @@ import textwrap
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -183,12 +184,33 @@ def test_ratios_choose_the_text_with_and_without_articles():
 
 def test_clauses_count_words_by_their_use():
     symbol = toxicity.word_classes(toxicity.BUILT_IN)
-    reported, negated, aimed, plain = ([1, 0, 0, 0], [0, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1])
+    kinds = [[int(k == j) for j in range(8)] for k in range(8)]
+    reported, negated, aimed, plain, *threats = kinds
     assert toxicity.clause_counts("He said it was stupid.", symbol) == reported
     assert toxicity.clause_counts("This is not stupid.", symbol) == negated
     assert toxicity.clause_counts("You are an idiot.", symbol) == aimed
     assert toxicity.clause_counts("What trash. You there.", symbol) == plain
-    assert toxicity.clause_counts(None, symbol) == [0, 0, 0, 0]
+    assert toxicity.clause_counts(None, symbol) == [0] * 8
+    # Threats made up for the test: each kind of clause has a weight of its own.
+    texts = ["He said to shoot.", "I would never hurt them.", "They will hurt you.", "Kill the process."]
+    assert [toxicity.clause_counts(t, symbol) for t in texts] == threats
+
+
+def test_kinds_of_clauses_without_examples_keep_their_weights():
+    counts, labels = np.zeros((40, 8), int), np.arange(40) % 2
+    counts[:, 2] = labels
+    weights = toxicity.clause_weights(counts, labels)
+    usual = np.array(toxicity.DEFAULT_WEIGHTS)
+    assert np.allclose(weights[3:8], usual[3:8]) and weights[2] > usual[2]
+
+
+def test_quality_hears_words_of_ordinary_form():
+    # Made-up texts that differ in their words only, not in case or punctuation.
+    rnd = random.Random(3)
+    good, bad = "the river runs past old stone houses".split(), "win free cash now click this link".split()
+    texts = [" ".join(rnd.choices(words, k=30)).capitalize() + "." for _ in range(60) for words in (good, bad)]
+    space = quality_votes.fit(texts[:80], [1, 0] * 40)
+    assert ((quality_votes.votes(texts[80:], space) >= 0.7) == ([True, False] * 20)).all()
 
 
 @pytest.mark.parametrize(
@@ -200,6 +222,9 @@ def test_scores_on_held_out_documents(spark, sf001, score, label, folds, held_ou
     scored = score(docs.select("doc_id", "text"), labels.where(part != held_out))
     rows = scored.join(labels, "doc_id").where(part == held_out).select("score", label).collect()
     assert sum((s >= 0.7) == (y == 1) for s, y in rows) >= (least - 0.05) * len(rows)
+    for y, share in ((0, 0.95 if label == "toxic" else 0.9), (1, 0.6 if label == "toxic" else 0.9)):  # false alarms and misses apart
+        right = [(s >= 0.7) == (y == 1) for s, found in rows if found == y]
+        assert sum(right) >= share * len(right)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "word " * 9)], "doc_id bigint, text string")
     assert all(0 <= r.score <= 1 for r in score(odd, labels.limit(0)).collect())
     assert score(odd.limit(0), labels.limit(0)).count() == 0

@@ -76,6 +76,11 @@ def weekday_monday0(ts: Column | str) -> Column:
     return F.weekday(_col(ts)).cast("bigint")
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock time at which the hour of ``ts`` (in whole seconds) began."""
+    return F.timestamp_add("SECOND", -(F.minute(_col(ts)) * 60 + F.second(_col(ts))), _col(ts))
+
+
 def duration_seconds(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from start to end (negative when end is earlier)."""
     return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("bigint")

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.time import duration_seconds
+from starforge.functions.time import duration_seconds, hour_start
 from starforge.operators.keys import earlier_maximum
 from starforge.plans.trips import DATA_COLUMNS, PICKUP, typed_trip_rows
 from starforge.streaming.dedup import latest_batch
@@ -38,11 +38,10 @@ def with_delays(rows: DataFrame, newest_before: dt.datetime | None = None) -> Da
     delay in seconds (0 if the hour was not over yet).  ``newest_before`` is the
     newest pickup received before ``rows``."""
     timed = typed_trip_rows(rows, keep=("record_id",)).where(F.col(PICKUP).isNotNull())
-    into_hour = F.minute(PICKUP) * 60 + F.second(PICKUP)
     newest = F.greatest("newest", _wallclock(newest_before))
     return (
         earlier_maximum(timed, "record_id", PICKUP, "newest")
-        .withColumn("pickup_hour", F.timestamp_add("SECOND", -into_hour, F.col(PICKUP)))
+        .withColumn("pickup_hour", hour_start(PICKUP))
         .withColumn("delay", F.greatest(F.lit(0), F.coalesce(duration_seconds("pickup_hour", newest) - 3600, F.lit(0))))
         .drop("newest")
     )

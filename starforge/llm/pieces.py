@@ -3,7 +3,9 @@
 No piece of a model's vocabulary runs on from a letter into a following space, so
 a text's ids are those of its words, each with the spaces before it, put
 together.  Giant documents are therefore cut before spaces into parts that are
-encoded on their own, and a word that repeats is encoded once per batch.
+encoded on their own, and a word that repeats is encoded once per batch.  Where no
+space follows for long, as in Chinese or packed code, a text is cut between two
+characters that stand side by side in no piece: no piece can span such a place.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -25,9 +27,12 @@ from starforge.session import ship_code
 
 MODEL_FILE = "piece_bpe_32k.model"
 PART_CHARACTERS = 32_768
+LONG_WORD = 1_000
 KNOWN_WORDS = 1 << 19
 SPACE_MARK = "▁"  # how vocabularies write a space
 TEXTS_AT_ONCE = 1_000
+# Stands before a text that goes on within a word; of a private range, it joins no piece.
+GUARD = "\ue000"
 WORDS = re.compile(" *[^ ]+| +")
 
 
@@ -67,6 +72,7 @@ class Codec:
         self.bytes = Lists([self._bytes_of(k, name) for k, name in enumerate(names)], np.uint8)
         self.byte_ids = {int(name[3:-1], 16): k for k, name in enumerate(names) if self.model.is_byte(k)}
         self.space = self.model.piece_to_id(SPACE_MARK)
+        self.guard_ids = len(self.model.encode(GUARD))
         self.places: dict[str, int] = {}
         self.ids = Lists([], np.int32)
 
@@ -98,13 +104,18 @@ class Codec:
         return [first, *(w[1:] for w in rest)]
 
     def encode(self, texts: list[str], continued: list[bool]) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids end to end, and how many each has; a text that continues another begins with a space."""
-        words = [self._words(t, c) for t, c in zip(texts, continued)]
+        """All texts' ids end to end, and how many each has; a text may continue another."""
+        within = [c and not t.startswith(" ") for t, c in zip(texts, continued)]
+        words = [self._words(GUARD + t if w else t, c and not w) for t, c, w in zip(texts, continued, within)]
         self._learn(set(chain.from_iterable(words)))
         counts = np.fromiter(map(len, words), np.int64, len(words))
         places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
         ids, lengths = self.ids.take(places)
-        return ids, _sums(lengths, counts)
+        counts = _sums(lengths, counts)
+        guarded = np.flatnonzero(within)
+        ids = np.delete(ids, ((counts.cumsum() - counts)[guarded, None] + np.arange(self.guard_ids)).ravel())
+        counts[guarded] -= self.guard_ids
+        return ids, counts
 
     def decode(self, ids: np.ndarray, counts: np.ndarray, continued: list[bool]) -> list[bytes]:
         """The texts, in UTF-8, of ids as ``encode`` returns them."""
@@ -115,9 +126,27 @@ class Codec:
         return [whole[a if c else min(a + 1, b) : b] for a, b, c in zip([0, *ends.tolist()], ends.tolist(), continued)]
 
 
-def text_parts(docs: DataFrame, part_characters: int = PART_CHARACTERS) -> DataFrame:
-    """``docs`` with ``text`` cut before spaces, and ``part`` counting from 0."""
-    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{{part_characters}}} *[^ ]+(?= )|.+"), F.lit(0))
+def unjoined_place(model: bytes) -> str:
+    """A pattern of one character that no piece joins to the one after it."""
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    after: dict[str, set[str]] = {}
+    for k in range(library.vocab_size()):
+        for a, b in pairwise(library.id_to_piece(k).replace(SPACE_MARK, " ")):
+            after.setdefault(a, set()).add(b)
+
+    def listed(characters: Iterable[str]) -> str:
+        return "".join(f"\\x{{{ord(c):x}}}" for c in sorted(characters))
+
+    return "|".join([f"[^{listed(after)}]", *(f"{listed(a)}(?![{listed(found)}])" for a, found in sorted(after.items()))])
+
+
+def text_parts(docs: DataFrame, unjoined: str, part_characters: int = PART_CHARACTERS) -> DataFrame:
+    """``docs`` with ``text`` cut before spaces, and ``part`` counting from 0.
+
+    Words of over LONG_WORD characters are cut after a match of ``unjoined``.
+    """
+    start = f".{{{part_characters}}}"
+    cut = F.regexp_extract_all("text", F.lit(f"(?s){start} *[^ ]{{1,{LONG_WORD}}}(?= )|{start}.*?(?:{unjoined})|.+"), F.lit(0))
     parts = F.when(F.length("text") > part_characters, cut).otherwise(F.array(F.coalesce("text", F.lit(""))))
     return docs.select("doc_id", F.posexplode(parts).alias("part", "text"))
 
@@ -147,7 +176,7 @@ def encoded(docs: DataFrame, model: bytes) -> DataFrame:
                     ["doc_id", "part", "token_ids", "n_tokens", "exact"],
                 )
 
-    return text_parts(docs).mapInArrow(encode, "doc_id bigint, part int, token_ids array<int>, n_tokens bigint, exact boolean")
+    return text_parts(docs, unjoined_place(model)).mapInArrow(encode, "doc_id bigint, part int, token_ids array<int>, n_tokens bigint, exact boolean")
 
 
 def decoded(tokens: DataFrame, model: bytes) -> DataFrame:

@@ -245,6 +245,28 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     assert ["".join(r.text for r in back if r.doc_id == k) for k in range(len(texts))] == [t or "" for t in texts]
 
 
+def test_giant_texts_without_spaces_are_cut_and_keep_their_ids(spark):
+    # Made-up texts: Chinese with stops, packed code, one with few spaces, and one that can't be cut.
+    rnd = random.Random(4)
+    texts = [
+        "".join(rnd.choice("漢字仮名交文的是，。é") for _ in range(100_000)),
+        "".join(rnd.choice(["function", "(a){", "return", "x[0]", ";", "qx", "=>", "Z9", "}"]) for _ in range(30_000)),
+        "".join(rnd.choice(["the", "Qz", "ing", "x", "vk"]) + " " * (n % 2_000 == 0) for n in range(60_000)),
+        "a" * 70_000,
+    ]
+    model = pieces.model_content()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    tokens = pieces.encoded(docs, model)
+    rows = tokens.orderBy("doc_id", "part").collect()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    back = pieces.decoded(tokens, model).orderBy("doc_id", "part").collect()
+    for k, text in enumerate(texts):
+        mine = [r for r in rows if r.doc_id == k]
+        assert all(r.exact for r in mine) and (len(mine) >= len(text) // 40_000 or k == 3)
+        assert [i for r in mine for i in r.token_ids] == library.encode(text)
+        assert "".join(r.text for r in back if r.doc_id == k) == text
+
+
 def test_pipeline_keeps_its_columns(spark, sf0001):
     docs = read_table(spark, sf0001, "documents")
     odd = spark.createDataFrame([(-1, None, None, None, None), (-2, "", "", "", 0)], docs.schema)

@@ -106,21 +106,38 @@ def star_report(
     ``columns`` lists (table, column) pairs in output order; a fact row
     missing from any dimension is absent from the report.
 
-    Every dimension is joined to a narrow (fact id, key) projection of the
-    fact, and the seven results are joined back on the fact id.  Joining the
-    wide running result on seven different keys would re-shuffle it seven
-    times; this way only two-column projections move per key, and the final
-    joins all share the fact id, so their inputs stay co-partitioned.  The
-    fact id must be unique, as it is in every published star.
+    Where all keys equal the fact's id, which is how a star is published, all tables are
+    joined on that id, so each is shuffled once.  One pass over the fact's keys finds out;
+    a fact with any other key is linked key by key.
     """
     wanted: dict[str, list[str]] = {}
     for table, col in columns:
         wanted.setdefault(table, []).append(col)
     id_col = star.id_col
+    names = [c for _, c in columns]
+    own_id = F.least(*(F.col(key).eqNullSafe(F.col(id_col)) for key in star.dimension_keys))
+    if fact.agg(F.bool_and(own_id)).first()[0] is False:
+        return _linked_report(fact, dimensions, star, wanted).select(*names)
+    out = fact.select(id_col, *wanted.get(star.fact_name, []))
+    for spec in star.dimensions:
+        dim = dimensions[spec.name].select(F.col(spec.key).alias(id_col), *wanted.get(spec.name, []))
+        out = out.join(dim, id_col, "inner")
+    return out.select(*names)
+
+
+def _linked_report(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], star: StarSpec, wanted: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """The fact joined to every dimension on a key of its own.
+
+    Every dimension is joined to a narrow (fact id, key) projection of the
+    fact, and the results are joined back on the fact id, which must be unique.
+    Joining the wide running result on different keys would re-shuffle it each time.
+    """
+    id_col = star.id_col
     out = fact.select(id_col, *wanted.get(star.fact_name, []))
     for spec in star.dimensions:
-        cols = wanted.get(spec.name, [])
         link = fact.select(F.col(id_col), F.col(spec.key).alias("_key"))
-        dim = dimensions[spec.name].select(F.col(spec.key).alias("_key"), *cols)
+        dim = dimensions[spec.name].select(F.col(spec.key).alias("_key"), *wanted.get(spec.name, []))
         out = out.join(link.join(dim, "_key", "inner").drop("_key"), id_col, "inner")
-    return out.select(*[F.col(c) for _, c in columns])
+    return out

@@ -150,9 +150,10 @@ def consistency_checks(load: StarLoad) -> DataFrame:
     )
     labels = scalar("labels_match_codes", rate.unionAll(pay), F.sum(F.when(F.col("bad"), 1).otherwise(0)))
     report = analysis_report_of(wh)
-    expected = load.keyed().select(*[c for _, c in REPORT_COLUMNS])
-    diff = report.exceptAll(expected).unionAll(expected.exceptAll(report))
-    report_check = scalar("report_equals_input", diff, F.count(F.lit(1)))
+    names = [c for _, c in REPORT_COLUMNS]
+    both = report.withColumn("side", F.lit(1)).unionByName(load.keyed().select(*names, F.lit(-1).alias("side")))
+    surplus = both.groupBy(*names).agg(F.abs(F.sum("side")).alias("rows"))
+    report_check = scalar("report_equals_input", surplus, F.sum("rows"))
 
     out = equal_counts
     for part in (dense, keys_equal, dimension_ids, labels, report_check):

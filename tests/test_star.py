@@ -97,6 +97,19 @@ def test_removing_a_dimension_row_removes_that_trip(spark, sf0001):
     assert star.analysis_report_of(wh).count() == n - 1
 
 
+def test_report_follows_keys_that_differ_from_the_id(spark, sf0001):
+    wh = star.fresh_warehouse(spark, "test_linked")
+    star.refresh_star(spark, read_table(spark, sf0001, "trip_records"), wh).release()
+    report = star.analysis_report_of(wh)
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 8
+    shift = 1_000_000
+    renumbered = wh.table("rate_code_dim").withColumn("rate_code_id", F.col("rate_code_id") + shift)
+    wh.publish({"rate_code_dim": renumbered, "fact_table": wh.table("fact_table").withColumn("rate_code_id", F.col("rate_code_id") + shift)})
+    linked = star.analysis_report_of(wh)
+    assert linked.count() == report.count() > 0
+    assert linked.exceptAll(report).count() == 0
+
+
 def test_consistency_check_fails_on_broken_star(spark, sf0001):
     wh = star.fresh_warehouse(spark, "test_broken")
     load = star.refresh_star(spark, read_table(spark, sf0001, "trip_records"), wh)

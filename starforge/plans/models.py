@@ -10,6 +10,11 @@ multiple of five.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -23,8 +28,16 @@ from starforge.operators.density import dense_areas
 from starforge.plans import quality as Q
 from starforge.plans.reports import keyed_trips_of, trips_of
 from starforge.plans.trips import DROPOFF, PICKUP
+from starforge.session import ship_code
 
 HOTSPOTS = 8
+# Spark's k-means ends once no centre moves further than this, in degrees.
+START_TOLERANCE = 1e-2
+# Squares of points that are moved together at first, in degrees.
+SQUARE = 0.001
+# How many pickup points near the borders of hotspots are followed from step to step.
+OPEN_SHARE = 1 / 4
+MOST_OPEN = 200_000
 # Dense pickup areas: how near is near, and how many trips must start there.
 NEAR_MICRODEGREES = 1_000
 LEAST_STARTS = 10
@@ -70,42 +83,100 @@ def hotspot_points(trips: DataFrame) -> DataFrame:
     return located.groupBy(lon, lat).agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def _nearest(centres: list[tuple[float, float]]) -> Column:
-    """Position of the centre nearest to a pickup point, ties to the first."""
-    distances = [
-        F.struct(
-            (F.pow(F.col("pickup_longitude") - lon, 2) + F.pow(F.col("pickup_latitude") - lat, 2)).alias("d"), F.lit(k).alias("k")
-        )
-        for k, (lon, lat) in enumerate(centres)
-    ]
-    return F.least(*distances)["k"] if len(distances) > 1 else F.lit(0)
+def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:2] - centres[:, 1]) ** 2
+
+
+def _nearest(places: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per place its nearest centre, ties to the first, and how much further the next one is."""
+    apart = _squared_distances(places, centres)
+    own, rows = apart.argmin(axis=1), np.arange(len(places))
+    best = np.sqrt(apart[rows, own])
+    apart[rows, own] = np.inf
+    return own, np.sqrt(apart.min(axis=1)) - best
+
+
+def _sums(points: np.ndarray, cluster: np.ndarray, k: int) -> np.ndarray:
+    """Per cluster the weighted sums of both coordinates and the weight."""
+    weight = points[:, 2]
+    return np.column_stack([np.bincount(cluster, values, k) for values in (points[:, 0] * weight, points[:, 1] * weight, weight)])
+
+
+def _moved(points: np.ndarray, centres: np.ndarray, reach: float, others: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray, bool]:
+    """k-means steps over ``points`` and the sums of ``others``, which stay in their clusters,
+    until nothing changes or a centre has moved by half of ``reach``."""
+    now = centres
+    while True:
+        total = others + _sums(points, _squared_distances(points, now).argmin(axis=1), len(now))
+        then = np.where(total[:, 2:] > 0, total[:, :2] / np.maximum(total[:, 2:], 1), now)
+        if (then == now).all():
+            return then, total[:, 2], True
+        if 2 * np.hypot(*(then - centres).T).max() >= reach:
+            return then, total[:, 2], False
+        now = then
+
+
+def _squares(points: DataFrame) -> np.ndarray:
+    """The mean place and the trips of each square of SQUARE degrees: at most some 420,000
+    in the service box, however many points there are."""
+    x, y, w = (F.col(c) for c in ("pickup_longitude", "pickup_latitude", "weight"))
+    means = [(F.sum(c * w) / F.sum(w)) for c in (x, y)]
+    squares = points.groupBy(F.floor(x / SQUARE).alias("column"), F.floor(y / SQUARE).alias("row")).agg(*means, F.sum(w))
+    return np.array(squares.drop("column", "row").collect(), float).reshape(-1, 3)
+
+
+def _steps(points: DataFrame, centres: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray, bool]:
+    """``centres`` some k-means steps later, the trips of each, and whether no point changes
+    its cluster any more.
+
+    As long as no centre has moved by half of what a point is nearer to its own centre than to
+    the next one, the point stays in its cluster.  So most points are read once and summed up,
+    and only the ``share`` of them nearest to a border are assigned anew in each step.
+    """
+    ship_code(sys.modules[__name__])
+    k = len(centres)
+
+    def margins(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield pd.DataFrame({"margin": _nearest(part.to_numpy()[:, :2], centres)[1]})
+
+    reach = points.mapInPandas(margins, "margin double").agg(F.percentile_approx("margin", share, 10_000)).first()[0]
+
+    def summed(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums, columns = np.zeros((k, 3)), ["x", "y", "weight"]
+        for part in parts:
+            rows = part.to_numpy()
+            own, margin = _nearest(rows[:, :2], centres)
+            far = margin >= reach
+            sums += _sums(rows[far], own[far], k)
+            yield pd.DataFrame(rows[~far], columns=columns).assign(cluster=-1)
+        yield pd.DataFrame(sums, columns=columns).assign(cluster=range(k))
+
+    found = np.array(points.mapInPandas(summed, "x double, y double, weight double, cluster long").collect(), float).reshape(-1, 4)
+    is_sum = found[:, 3] >= 0
+    settled, near = np.zeros((k, 3)), found[~is_sum, :3]
+    np.add.at(settled, found[is_sum, 3].astype(int), found[is_sum, :3])
+    return _moved(near, centres, reach, settled)
 
 
 def hotspot_clusters(points: DataFrame, k: int = HOTSPOTS, seed: int = 7, max_iter: int = 100) -> DataFrame:
     """Weighted k-means on (longitude, latitude): cluster_id, center_lon,
     center_lat, trips, with each centre the mean of the points nearest to it.
 
-    Spark's k-means gives the start, at most ``max_iter`` steps on; further steps
-    follow until no point changes its cluster.
+    Spark's k-means gives the start, at most ``max_iter`` steps on.  Further steps follow, first
+    over the trips of whole squares, then over all points until none changes its cluster.
     """
     features = VectorAssembler(inputCols=["pickup_longitude", "pickup_latitude"], outputCol="features")
     data = features.transform(points).persist()
-    weighted = [(F.sum(F.col(c) * F.col("weight")) / F.sum("weight")).alias(c) for c in ("pickup_longitude", "pickup_latitude")]
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-12, weightCol="weight").fit(data)
-        before, centres = None, [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-        while True:
-            changed = F.sum((_nearest(before) != _nearest(centres)).cast("bigint")) if before else F.count("*")
-            found = data.groupBy(_nearest(centres).alias("cluster")).agg(
-                *weighted, F.sum("weight").alias("trips"), changed.alias("changed")
-            ).collect()
-            if not any(r.changed for r in found):
-                break
-            means = {r.cluster: (r.pickup_longitude, r.pickup_latitude) for r in found}
-            before, centres = centres, [means.get(i, centre) for i, centre in enumerate(centres)]
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=START_TOLERANCE, weightCol="weight").fit(data)
+        centres, settled = _moved(_squares(data), np.array(model.clusterCenters()), np.inf)[0], False
+        share = min(OPEN_SHARE, MOST_OPEN / data.count())
+        while not settled:
+            centres, trips, settled = _steps(data.select("pickup_longitude", "pickup_latitude", "weight"), centres, share)
     finally:
         data.unpersist()
-    rows = [(r.cluster, r.pickup_longitude, r.pickup_latitude, int(r.trips)) for r in found]
+    rows = [(i, *centre, int(n)) for i, (centre, n) in enumerate(zip(centres.tolist(), trips))]
     return points.sparkSession.createDataFrame(rows, "cluster_id bigint, center_lon double, center_lat double, trips bigint")
 
 

@@ -75,3 +75,16 @@ def test_injected_fare_anomaly_is_flagged(spark, sf001):
     assert len(row) == 1 and row.direction.iloc[0] == "overcharge"
     assert (flagged.anomaly_score.abs() > models.ANOMALY_Z).all()
     assert len(flagged) < 0.01 * keyed.count()
+
+
+def test_hotspots_settle_within_few_jobs(spark):
+    # Evenly scattered points keep changing their hotspot for hundreds of k-means steps.
+    points = spark.range(20_000).select(
+        (F.rand(3) * 0.6 - 74.2).alias("pickup_longitude"), (F.rand(4) * 0.5 + 40.5).alias("pickup_latitude"), F.lit(1.0).alias("weight")
+    )
+    spark.sparkContext.setJobGroup("hotspots", "hotspots of scattered points")
+    try:
+        models.hotspot_clusters(points)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("hotspots")) < 80

@@ -5,13 +5,12 @@ the tuple of its 20 data columns; copies differ only in where they came from
 (record_id, source file, line).  Spark's streaming ``dropDuplicates`` keeps
 whichever copy it meets first inside a micro-batch, which need not be the
 earliest, so trips are de-duplicated with a streaming aggregation instead:
-per trip, the state store keeps the copy with the smallest record_id and the
-largest record_id seen.  In update mode every batch hands over the trips it
-touched.  Rows arrive in record_id order, so a trip first seen in this batch
-has its earliest copy above the highest record_id of all earlier batches,
-and a trip seen before has it at or below; each batch records that high
-mark (one number, written once per batch id).  State lives in the
-checkpoint, so a restart neither re-emits nor loses a trip, and all of it
+per trip, the state store keeps the copy with the smallest record_id.  In
+update mode every batch hands over the trips it touched.  Rows arrive in
+record_id order, so a trip first seen in this batch has its earliest copy above
+every record_id emitted before, and a trip seen before has it at or below the
+highest of them; each batch records that high mark (one number, read from what
+it emitted and written once per batch id).  State lives in the checkpoint, so a restart neither re-emits nor loses a trip, and all of it
 runs in the JVM.
 
 Emitted rows and running totals are written once per batch id, so a batch
@@ -41,19 +40,15 @@ def row_stream(spark: SparkSession, folder: str, schema, max_files_per_batch: in
 
 
 def trips_seen(rows: DataFrame) -> DataFrame:
-    """Streaming aggregation per trip: its earliest copy and the largest
-    record_id among its copies so far.  Run in update mode."""
+    """Streaming aggregation per trip: its earliest copy.  Run in update mode."""
     typed = typed_trip_rows(rows, keep=ORIGIN_COLUMNS)
-    return typed.groupBy(*DATA_COLUMNS).agg(
-        F.min(F.struct(*[F.col(c) for c in ORIGIN_COLUMNS])).alias("_first"),
-        F.max("record_id").alias("_last_id"),
-    )
+    return typed.groupBy(*DATA_COLUMNS).agg(F.min(F.struct(*[F.col(c) for c in ORIGIN_COLUMNS])).alias("_first"))
 
 
 def new_first_copies(touched: DataFrame, high_mark: int | None) -> DataFrame:
     """From one batch of ``trips_seen`` output, the first copies of the trips
     first seen in that batch: those whose earliest record_id lies above the
-    highest record_id of all earlier batches (``high_mark``)."""
+    highest record_id that earlier batches emitted (``high_mark``)."""
     fresh = touched if high_mark is None else touched.where(F.col("_first.record_id") > F.lit(high_mark))
     return fresh.select(*[F.col(f"_first.{c}").alias(c) for c in ORIGIN_COLUMNS], *DATA_COLUMNS)
 
@@ -87,16 +82,15 @@ def run_first_copies(
     def each(touched: DataFrame, batch_id: int) -> None:
         previous_mark = latest_batch(spark, marks, batch_id)
         high = previous_mark.first()["high_mark"] if previous_mark is not None else None
-        fresh = new_first_copies(touched, high)
-        write_batch_once(fresh, output, batch_id)
+        write_batch_once(new_first_copies(touched, high), output, batch_id)
+        mine = spark.read.parquet(f"{output}/batch={batch_id}")
         if not exists(spark, f"{marks}/batch={batch_id}/_SUCCESS"):
-            seen = touched.agg(F.max("_last_id").alias("m")).first()["m"]
+            seen = mine.agg(F.max("record_id").alias("m")).first()["m"]
             known = [v for v in (high, seen) if v is not None]
             mark = spark.createDataFrame([(max(known) if known else None,)], "high_mark bigint")
             mark.coalesce(1).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
         if totals_output is None or exists(spark, f"{totals_output}/batch={batch_id}/_SUCCESS"):
             return
-        mine = spark.read.parquet(f"{output}/batch={batch_id}")
         delta = mine.groupBy("VendorID").agg(
             F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum("total_amount").alias("total_sum")
         )

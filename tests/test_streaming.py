@@ -11,6 +11,7 @@ import time
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.plans import star
 from starforge.plans.trips import DATA_COLUMNS, TRIP_STAR
@@ -103,6 +104,23 @@ def test_restart_neither_reemits_nor_loses(spark):
     assert sorted(got.record_id) == sorted(_expected_first(rows))
 
 
+def test_each_streamed_row_is_worked_on_once(spark, tmp_path):
+    rows = made_up_rows(seed=6)
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    _land_parquet(spark, rows, landing, 2)
+    worked_on = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        worked_on.add(1)
+        return True
+
+    stream = dedup.row_stream(spark, landing, spark.createDataFrame([], ROW_SCHEMA).schema).where(counted("record_id"))
+    dedup.run_first_copies(spark, stream, str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "totals"))
+    assert worked_on.value == len(rows)
+
+
 def _write(folder, name, lines, mtime):
     path = os.path.join(folder, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)

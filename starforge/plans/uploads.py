@@ -108,7 +108,10 @@ def csv_scan_files(spark: SparkSession, upload_root: str) -> DataFrame:
 def csv_quarantine_files(spark: SparkSession, upload_root: str, warehouse: Warehouse) -> DataFrame:
     """Publish the bad lines of the CSV files below ``upload_root``, with their
     reason, as the quarantine table; returns the table."""
-    warehouse.publish({QUARANTINE_TABLE: parse_uploads(read_text_lines(spark, upload_root), materialise=False).quarantine})
+    # Filtering on the outcome before it is written would parse every line many times over.
+    parsed = parse_uploads(read_text_lines(spark, upload_root))
+    warehouse.publish({QUARANTINE_TABLE: parsed.quarantine})
+    remove_own_folder(spark, parsed.location)
     return warehouse.table(QUARANTINE_TABLE)
 
 

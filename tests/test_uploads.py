@@ -213,3 +213,15 @@ def test_damaged_and_odd_lines_get_their_outcome(spark):
     got = {r.line_number: (r.outcome, r.store_and_fwd_flag) for r in parsed.outcomes.collect()}
     assert {k: v[0] for k, v in got.items()} == {1: "header", 2: "good", 3: "bad", 4: "good", 5: "bad", 6: "bad", 7: "good"}
     assert got[2][1] == 'a"b' and got[4][1] == 'N, "late"'
+
+
+def test_picking_bad_lines_does_not_repeat_the_typing(spark):
+    lines = spark.createDataFrame([("f.csv", 1, "VendorID")], "file_name string, line_number bigint, line string")
+    parsed = parse_lines(lines, TRIP_SCHEMA)
+
+    def rules(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+
+    # One rule for each kind of value, not one for each column.
+    assert rules(parsed.outcomes) <= 3
+    assert rules(parsed.quarantine) <= 2 * rules(parsed.outcomes)

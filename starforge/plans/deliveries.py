@@ -17,27 +17,16 @@ from pyspark.sql import functions as F
 
 from starforge.operators import dense_index
 from starforge.plans.star import star_tables
-from starforge.plans.trips import DATA_COLUMNS, PICKUP, TRIP_STAR, distinct_trips, typed_trip_rows
-from starforge.session import new_run_dir, remove_own_folder
+from starforge.plans.trips import KEY, TRIP_STAR, distinct_trips, typed_trip_rows, with_trip_key
+from starforge.session import new_run_dir, remove_own_folder, write_compactly
 from starforge.warehouse import Warehouse
 
 INDEX_TABLE = "known_trips"
-KEY = ("pickup_day", "key_a", "key_b")
 
 # Ranges of pickup days looked up per delivery; few enough for the file reader to skip by.
 DAY_RANGES = 8
 
 
-def with_trip_key(trips: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
-    """Add the key that tells trips apart by ``columns``: equal for copies only.
-
-    Hashes pass over nulls, so the places of the nulls are hashed as well.
-    """
-    absent = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))
-    keys = {k: F.xxhash64(F.lit(k), absent, *columns) for k in KEY[1:]}
-    return trips.withColumns({"pickup_day": F.unix_date(F.to_date(PICKUP)), **keys})
-
-
 def day_ranges(days: Sequence[int], most: int = DAY_RANGES) -> list[tuple[int, int]]:
     """The days as at most so many ranges, parted where the gaps between them are widest."""
     days = sorted(set(days))
@@ -64,16 +53,19 @@ def add_delivery(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, ord
     if warehouse.exists(fact) and not warehouse.exists(INDEX_TABLE):
         raise ValueError(f"{fact} was published without {INDEX_TABLE}; deliveries can't be added to it")
     received, added = new_run_dir(spark, "delivered-trips"), new_run_dir(spark, "new-trips")
-    with_trip_key(distinct_trips(typed_trip_rows(rows, keep=(order_col,)), order_col)).write.parquet(received)
+    write_compactly(with_trip_key(distinct_trips(typed_trip_rows(rows, keep=(order_col,)), order_col)), received)
     trips, published = spark.read.parquet(received), 0
+    new = trips.select(*KEY[1:], order_col)
     if warehouse.exists(INDEX_TABLE):
         # One row per calendar day at most.
         days = [r[0] for r in trips.select("pickup_day").distinct().collect()]
         known = warehouse.table(INDEX_TABLE).where(on_days(F.col("pickup_day"), days)).select(*KEY[1:])
-        trips = trips.join(known, list(KEY[1:]), "left_anti")
+        new = new.join(known, list(KEY[1:]), "left_anti")
         published = warehouse.table(fact).count()
-    numbered = dense_index(trips, order_col, "trip_id").withColumn("trip_id", F.col("trip_id") + F.lit(published))
-    numbered.write.parquet(added)
+    # New trips are found and numbered by their keys alone, so that whole trips move only once.
+    ids = dense_index(new.select(order_col), order_col, "trip_id")
+    numbered = trips.join(ids, order_col).withColumn("trip_id", F.col("trip_id") + F.lit(published))
+    write_compactly(numbered, added)
     base = spark.read.parquet(added)
     count = base.count()
     if count or not warehouse.exists(fact):

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starforge.operators.keys import RANGE_BITS, dense_index
 from starforge.plans.corrections import CORRECTED
-from starforge.plans.deliveries import KEY, on_days, with_trip_key
-from starforge.plans.trips import DATA_COLUMNS, typed_trip_rows
+from starforge.plans.deliveries import on_days
+from starforge.plans.trips import DATA_COLUMNS, KEY, typed_trip_rows, with_trip_key
 from starforge.session import written_once
 from starforge.warehouse import Warehouse
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.plans import deliveries
 from starforge.plans.star import fresh_warehouse, refresh_star
 from starforge.plans.trips import TRIP_STAR
+from starforge.session import write_compactly
 from starforge.sources import read_table
 
 
@@ -78,3 +79,10 @@ def test_keys_tell_nulls_apart(spark, sf0001):
     swapped = [one.withColumn("extra", F.lit(x).cast("double")).withColumn("mta_tax", F.lit(y).cast("double")) for x, y in ((1, None), (None, 1), (0.0, 1), (-0.0, 1))]
     keys = [deliveries.with_trip_key(df).first().key_a for df in swapped]
     assert len(set(keys)) == 3 and keys[2] == keys[3]
+
+
+def test_rising_ids_take_little_room(spark, tmp_path):
+    ids = spark.range(100_000, numPartitions=1).selectExpr("id as trip_id", "id as datetime_id", "id as rate_code_id")
+    write_compactly(ids, str(tmp_path / "ids"))
+    assert sum(f.stat().st_size for f in (tmp_path / "ids").glob("*.parquet")) < 100_000
+    assert spark.read.parquet(str(tmp_path / "ids")).where("trip_id = datetime_id and trip_id = rate_code_id").count() == 100_000

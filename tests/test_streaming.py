@@ -188,6 +188,26 @@ def test_failed_file_refresh_keeps_tables_and_file(spark):
     assert wh.table("fact_table").count() == 3
 
 
+def test_files_of_one_batch_refresh_the_star_one_by_one(spark):
+    run = tempfile.mkdtemp(prefix="starforge-arrival-")
+    where = LandingStream(f"{run}/landing", f"{run}/archive", f"{run}/ck")
+    wh = star.fresh_warehouse(spark, "test_arrivals")
+    # Made-up files: a trip shared by two of them, a repeated line, and a file without trips.
+    _write(where.landing_root, "landing/trips/c.csv", [HEADER, _line(1), _line(2), _line(1)], 100)
+    _write(where.landing_root, "landing/trips/a.csv", [HEADER], 101)
+    _write(where.landing_root, "landing/trips/b.csv", [HEADER, _line(4), _line(4), _line(2), _line(3)], 102)
+    _write(where.landing_root, "landing/trips/d.csv", [HEADER, _line(5), _line(6, bad=True)], 103)
+    with pytest.raises(Exception, match="bad line in landing/trips/d.csv"):
+        refresh_on_arrival(spark, where, wh)
+    assert sorted(r.trip_id for r in wh.table("fact_table").collect()) == [0, 1, 2]
+    _write(where.landing_root, "landing/trips/d.csv", [HEADER, _line(5)], 103)
+    assert len(refresh_on_arrival(spark, where, wh)) == 4
+    # Each file is a load of its own, and none was loaded again after the failure.
+    loads = {(r.load_number, r.row_count) for r in wh.snapshots().collect()}
+    assert loads == {(1, 2), (2, 0), (3, 3), (4, 1)}
+    assert os.listdir(f"{run}/ck/from-batch-0/read") == ["batch=0"]
+
+
 @pytest.mark.parametrize("zone, parts", [("UTC", 1), ("America/New_York", 4)])
 def test_hours_lose_no_trip_and_late_rows_are_counted(spark, zone, parts):
     rows = made_up_rows(n=200, seed=11)

@@ -28,7 +28,7 @@ from starforge.operators.density import dense_areas
 from starforge.plans import quality as Q
 from starforge.plans.reports import keyed_trips_of, trips_of
 from starforge.plans.trips import DROPOFF, PICKUP
-from starforge.session import ship_code
+from starforge.session import ship_code, written_once
 
 HOTSPOTS = 8
 # Spark's k-means ends once no centre moves further than this, in degrees.
@@ -43,6 +43,8 @@ NEAR_MICRODEGREES = 1_000
 LEAST_STARTS = 10
 START_SHARE = 1 / 2_000
 HOLDOUT_MODULUS = 5
+# What the fare model reads of a trip.
+FARE_COLUMNS = ("trip_id", PICKUP, DROPOFF, "trip_distance", "RatecodeID", "fare_amount")
 LISTED_CODES = range(1, 7)
 
 # Fare anomalies: residuals this many robust standard deviations from the
@@ -68,6 +70,12 @@ def _num(col: Column | str) -> Column:
     return F.coalesce(c.cast("double"), F.lit(0.0))
 
 
+def _stored_trips(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """These columns of all distinct trips, written once: fitting and scoring read them several
+    times, and would remove copies and number trips each time."""
+    return written_once(keyed_trips_of(spark, tables_dir).select(*columns), "model-trips")
+
+
 # ---------------------------------------------------------------------------
 # Pickup hotspots
 
@@ -268,7 +276,7 @@ def fare_model(training: DataFrame):
 
 def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted fare of every held-out eligible trip."""
-    data = fare_features(keyed_trips_of(spark, tables_dir))
+    data = fare_features(_stored_trips(spark, tables_dir, FARE_COLUMNS))
     model = fare_model(data.where(~_is_holdout()))
     return model.transform(data.where(_is_holdout())).select("trip_id", F.col("prediction").alias("predicted_fare"))
 
@@ -310,4 +318,4 @@ def fare_anomalies(data: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
 def fare_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips whose fare is far from what distance, duration and rate code
     predict, scored and labelled over- or undercharge, for review."""
-    return fare_anomalies(fare_features(keyed_trips_of(spark, tables_dir)))
+    return fare_anomalies(fare_features(_stored_trips(spark, tables_dir, FARE_COLUMNS)))

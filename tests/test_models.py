@@ -88,3 +88,13 @@ def test_hotspots_settle_within_few_jobs(spark):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("hotspots")) < 80
+
+
+def _shuffles(df) -> bool:
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+
+
+def test_fare_models_prepare_the_trips_once(spark, sf0001):
+    assert not _shuffles(models.fare_estimate_model(spark, sf0001))
+    data = models.fare_features(models._stored_trips(spark, sf0001, models.FARE_COLUMNS))
+    assert not _shuffles(data)

@@ -43,7 +43,11 @@ NEAR_MICRODEGREES = 1_000
 LEAST_STARTS = 10
 START_SHARE = 1 / 2_000
 HOLDOUT_MODULUS = 5
-# What the fare model reads of a trip.
+# What the tip and fare models read of a trip.
+TIP_COLUMNS = (
+    "trip_id", "VendorID", PICKUP, "passenger_count", "trip_distance", "RatecodeID", "payment_type",
+    "fare_amount", "extra", "tip_amount", "tolls_amount",
+)
 FARE_COLUMNS = ("trip_id", PICKUP, DROPOFF, "trip_distance", "RatecodeID", "fare_amount")
 LISTED_CODES = range(1, 7)
 
@@ -236,7 +240,7 @@ def tip_features(trips: DataFrame) -> DataFrame:
 
 def tip_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tip probability of every held-out eligible trip."""
-    data = tip_features(keyed_trips_of(spark, tables_dir))
+    data = tip_features(_stored_trips(spark, tables_dir, TIP_COLUMNS))
     model = LogisticRegression(maxIter=100, regParam=0.0).fit(data.where(~_is_holdout()))
     scored = model.transform(data.where(_is_holdout()))
     return scored.select("trip_id", vector_to_array("probability")[1].alias("tip_probability"))

@@ -98,3 +98,7 @@ def test_fare_models_prepare_the_trips_once(spark, sf0001):
     assert not _shuffles(models.fare_estimate_model(spark, sf0001))
     data = models.fare_features(models._stored_trips(spark, sf0001, models.FARE_COLUMNS))
     assert not _shuffles(data)
+
+
+def test_the_tip_model_prepares_the_trips_once(spark, sf0001):
+    assert not _shuffles(models.tip_prediction(spark, sf0001))

@@ -4,14 +4,11 @@ Trip rows arrive as a stream of Parquet files in receive order.  A trip is
 the tuple of its 20 data columns; copies differ only in where they came from
 (record_id, source file, line).  Spark's streaming ``dropDuplicates`` keeps
 whichever copy it meets first inside a micro-batch, which need not be the
-earliest, so trips are de-duplicated with a streaming aggregation instead:
-per trip, the state store keeps the copy with the smallest record_id.  In
-update mode every batch hands over the trips it touched.  Rows arrive in
-record_id order, so a trip first seen in this batch has its earliest copy above
-every record_id emitted before, and a trip seen before has it at or below the
-highest of them; each batch records that high mark (one number, read from what
-it emitted and written once per batch id).  State lives in the checkpoint, so a restart neither re-emits nor loses a trip, and all of it
-runs in the JVM.
+earliest, and holds every trip ever seen in the executors' memory.  Here each batch
+keeps its earliest copies and leaves out trips that earlier batches emitted.  These are
+known by a 128-bit key that is stored with each emitted row, so a restart neither
+re-emits nor loses a trip.  A batch reads the keys of all trips before it: few large batches
+cost less than many small ones.
 
 Emitted rows and running totals are written once per batch id, so a batch
 that is replayed after a failure is not written twice.
@@ -22,10 +19,12 @@ Object notices are whole-row copies of each other, so the built-in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.plans.trips import DATA_COLUMNS, ORIGIN_COLUMNS, typed_trip_rows
+from starforge.plans.trips import DATA_COLUMNS, KEY, ORIGIN_COLUMNS, typed_trip_rows, with_trip_key
 from starforge.streaming.files import exists
 from starforge.streaming.ingest import write_batch_once
 
@@ -39,18 +38,16 @@ def row_stream(spark: SparkSession, folder: str, schema, max_files_per_batch: in
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(folder)
 
 
-def trips_seen(rows: DataFrame) -> DataFrame:
-    """Streaming aggregation per trip: its earliest copy.  Run in update mode."""
-    typed = typed_trip_rows(rows, keep=ORIGIN_COLUMNS)
-    return typed.groupBy(*DATA_COLUMNS).agg(F.min(F.struct(*[F.col(c) for c in ORIGIN_COLUMNS])).alias("_first"))
-
+def first_copies(rows: DataFrame, known: DataFrame | None = None, columns: Sequence[str] = FIRST_COPY_COLUMNS) -> DataFrame:
+    """The earliest copy of each trip of ``rows`` whose key isn't ``known``: the key
+    and ``columns``, record_id first.
 
-def new_first_copies(touched: DataFrame, high_mark: int | None) -> DataFrame:
-    """From one batch of ``trips_seen`` output, the first copies of the trips
-    first seen in that batch: those whose earliest record_id lies above the
-    highest record_id that earlier batches emitted (``high_mark``)."""
-    fresh = touched if high_mark is None else touched.where(F.col("_first.record_id") > F.lit(high_mark))
-    return fresh.select(*[F.col(f"_first.{c}").alias(c) for c in ORIGIN_COLUMNS], *DATA_COLUMNS)
+    Copies are folded before they are shuffled, and rows move only once: they are looked up
+    where they were grouped.
+    """
+    keyed = with_trip_key(typed_trip_rows(rows))
+    firsts = keyed.groupBy(*KEY[1:]).agg(F.min(F.struct(*columns)).alias("_first")).select(*KEY[1:], "_first.*")
+    return firsts if known is None else firsts.join(known.select(*KEY[1:]), list(KEY[1:]), "left_anti")
 
 
 def _add_totals(previous: DataFrame, delta: DataFrame) -> DataFrame:
@@ -70,27 +67,21 @@ def latest_batch(spark: SparkSession, root: str, before: int) -> DataFrame | Non
 
 
 def run_first_copies(
-    spark: SparkSession, rows: DataFrame, output: str, checkpoint: str, totals_output: str | None = None
+    spark: SparkSession, rows: DataFrame, output: str, checkpoint: str, totals_output: str | None = None,
+    columns: Sequence[str] = FIRST_COPY_COLUMNS,
 ) -> None:
     """De-duplicate a stream of trip rows until all available input is
-    processed.  Each batch's new first copies go to ``output/batch=N``; with
-    ``totals_output``, per-vendor running totals (trips, total_sum) are kept
-    as one snapshot per batch in ``totals_output/batch=N``."""
-
-    marks = f"{output.rstrip('/')}_marks"
-
-    def each(touched: DataFrame, batch_id: int) -> None:
-        previous_mark = latest_batch(spark, marks, batch_id)
-        high = previous_mark.first()["high_mark"] if previous_mark is not None else None
-        write_batch_once(new_first_copies(touched, high), output, batch_id)
-        mine = spark.read.parquet(f"{output}/batch={batch_id}")
-        if not exists(spark, f"{marks}/batch={batch_id}/_SUCCESS"):
-            seen = mine.agg(F.max("record_id").alias("m")).first()["m"]
-            known = [v for v in (high, seen) if v is not None]
-            mark = spark.createDataFrame([(max(known) if known else None,)], "high_mark bigint")
-            mark.coalesce(1).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
+    processed.  Each batch's new first copies go to ``output/batch=N`` with these
+    ``columns`` (record_id first); with ``totals_output``, per-vendor running totals
+    (trips, total_sum) are kept as one snapshot per batch in ``totals_output/batch=N``."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        earlier = [f"{output}/batch={b}" for b in range(batch_id) if exists(spark, f"{output}/batch={b}/_SUCCESS")]
+        known = spark.read.parquet(*earlier) if earlier else None
+        write_batch_once(first_copies(batch, known, columns), output, batch_id)
         if totals_output is None or exists(spark, f"{totals_output}/batch={batch_id}/_SUCCESS"):
             return
+        mine = spark.read.parquet(f"{output}/batch={batch_id}")
         delta = mine.groupBy("VendorID").agg(
             F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum("total_amount").alias("total_sum")
         )
@@ -99,15 +90,7 @@ def run_first_copies(
             previous = spark.createDataFrame([], TOTALS_SCHEMA)
         write_batch_once(_add_totals(previous, delta), totals_output, batch_id)
 
-    query = (
-        trips_seen(rows)
-        .writeStream.outputMode("update")
-        .foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def first_copies_of(spark: SparkSession, output: str) -> DataFrame:

@@ -121,6 +121,19 @@ def test_each_streamed_row_is_worked_on_once(spark, tmp_path):
     assert worked_on.value == len(rows)
 
 
+def test_trips_seen_before_are_not_held_in_memory(spark, tmp_path):
+    rows = made_up_rows(seed=7)
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    _land_parquet(spark, rows, landing, 3)
+    os.makedirs(tmp_path / "out" / "batch=1")  # as a run leaves it that stops while it writes
+    stream = dedup.row_stream(spark, landing, spark.createDataFrame([], ROW_SCHEMA).schema)
+    dedup.run_first_copies(spark, stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert {r.record_id for r in dedup.first_copies_of(spark, str(tmp_path / "out")).collect()} == _expected_first(rows)
+    # Spark keeps a streaming state in executor memory and saves it here.
+    assert not os.path.exists(tmp_path / "ck" / "state")
+
+
 def _write(folder, name, lines, mtime):
     path = os.path.join(folder, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)

@@ -1,8 +1,8 @@
 """How late trip rows arrive, and hourly pickup counts that account for it.
 
 Rows stream in by record_id.  A row's delay is how far the newest pickup received
-before it lies past the end of the row's own pickup hour.  Each batch stores its
-rows with their delay once, under its batch id, and the newest pickup so far, so
+before it lies past the end of the row's own pickup hour.  Each batch stores the key of
+its rows' trips with their delay once, under its batch id, and the newest pickup so far, so
 a replayed batch changes nothing.  The reports read what is stored: no trip is
 left out of an hour because it came late, and a lateness bound can be judged
 without running the stream again.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.time import duration_seconds, hour_start
 from starforge.operators.keys import earlier_maximum
-from starforge.plans.trips import DATA_COLUMNS, PICKUP, typed_trip_rows
+from starforge.plans.trips import KEY, PICKUP, typed_trip_rows, with_trip_key
 from starforge.streaming.dedup import latest_batch
 from starforge.streaming.files import exists
 from starforge.streaming.ingest import write_batch_once
@@ -34,10 +34,12 @@ def _wallclock(moment: dt.datetime | None) -> Column:
 
 
 def with_delays(rows: DataFrame, newest_before: dt.datetime | None = None) -> DataFrame:
-    """Trip rows that have a pickup: record_id, data columns, pickup_hour and
-    delay in seconds (0 if the hour was not over yet).  ``newest_before`` is the
+    """Trip rows that have a pickup: record_id, pickup, the key of their trip, pickup_hour
+    and delay in seconds (0 if the hour was not over yet).  ``newest_before`` is the
     newest pickup received before ``rows``."""
     timed = typed_trip_rows(rows, keep=("record_id",)).where(F.col(PICKUP).isNotNull())
+    # Rows are moved by record_id and again by trip; the key is a fraction of a whole trip.
+    timed = with_trip_key(timed).select("record_id", PICKUP, *KEY[1:])
     newest = F.greatest("newest", _wallclock(newest_before))
     return (
         earlier_maximum(timed, "record_id", PICKUP, "newest")
@@ -70,7 +72,7 @@ def hours_received(spark: SparkSession, output: str, bound_seconds: int = DEFAUL
     arrivals = spark.read.parquet(f"{output}/batch=*")
     newest = arrivals.agg(F.max(PICKUP)).first()[0]
     # A trip's copies share their hour, so the first one received has the smallest delay.
-    trips = arrivals.groupBy("pickup_hour", *DATA_COLUMNS).agg(
+    trips = arrivals.groupBy("pickup_hour", *KEY[1:]).agg(
         F.count("*").alias("rows"), F.count_if(F.col("delay") >= bound_seconds).alias("late_rows"), F.min("delay").alias("delay")
     )
     return trips.groupBy("pickup_hour").agg(

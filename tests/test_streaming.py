@@ -134,6 +134,11 @@ def test_trips_seen_before_are_not_held_in_memory(spark, tmp_path):
     assert not os.path.exists(tmp_path / "ck" / "state")
 
 
+def test_delays_are_stored_without_whole_trips(spark):
+    delays = lateness.with_delays(spark.createDataFrame(made_up_rows(n=20), ROW_SCHEMA))
+    assert set(delays.columns) == {"record_id", "tpep_pickup_datetime", "key_a", "key_b", "pickup_hour", "delay"}
+
+
 def _write(folder, name, lines, mtime):
     path = os.path.join(folder, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
